@@ -165,6 +165,16 @@ def label_codes(binned: DataFrame, nodes: list[str]) -> DataFrame:
     return encoding.encode(binned, encoding.collect(dictionary))
 
 
+def binned_abs_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absolute correlation of every node pair over the binned training windows:
+    labels coded by dense rank of their text per node, the sector by its dictionary."""
+    base = training_base(spark, data_dir)
+    coded = label_codes(binning.apply(base, fitted_bins(base)), SPEC.numeric_nodes)
+    coded = encoding.encode(coded, encoding.collect(sector_dictionary(base)))
+    m = moments.compute(coded, SPEC.nodes)[0]
+    return stats.correlation_frame(spark, m)
+
+
 def drop_correlated_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keep-first cut on the binned nodes' label codes."""
     base = training_base(spark, data_dir)
