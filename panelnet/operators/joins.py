@@ -1,0 +1,22 @@
+"""Joins against small lookup tables, with a checked size before broadcasting.
+
+A lookup table derived from the data (one row per sector, say) is usually tiny,
+but nothing in its schema bounds it.  ``lookup_side`` counts it -- it must be
+materialised first, so the count reads stored rows -- and broadcasts it only
+under the bound; above it the join stays a shuffle join that adaptive execution
+can split when one key is hot.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables with at most this many rows are broadcast to every task.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def lookup_side(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``small`` with a broadcast hint when it has at most ``max_rows`` rows."""
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small
