@@ -1,7 +1,7 @@
 """Feature jobs: windows, scaling, dictionaries, bins and column summaries.
 
 The training windows are the complete two-year windows of the corrected panel.
-Where a job needs them twice (fit, then apply) it checkpoints them to the shared
+Where a job needs them twice (fit, then apply) it writes them once to the shared
 checkpoint folder so the panel is not rebuilt.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from ..operators import binning, encoding, moments, quantiles, scaling, stats
 from ..operators import windows as win
-from ..session import ensure_checkpoint_dir
+from ..session import stage
 from ..sources import csv_io
 from . import common
 from .ingest import _store
@@ -22,15 +22,13 @@ SPEC = common.SPEC
 
 
 def training_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete windows, checkpointed: they feed several fits and projections."""
-    ensure_checkpoint_dir(spark)
-    return common.complete_windows(spark, data_dir).checkpoint()
+    """Complete windows, staged in the checkpoint folder: they feed several fits and projections."""
+    return stage(common.complete_windows(spark, data_dir), "complete_windows")
 
 
 def scoring_base(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(all reports, complete windows) from one build of the windows, checkpointed."""
-    ensure_checkpoint_dir(spark)
-    built = common.all_windows(spark, data_dir).checkpoint()
+    """(all reports, complete windows) from one staged build of the windows."""
+    built = stage(common.all_windows(spark, data_dir), "windows")
     return win.split(built)
 
 

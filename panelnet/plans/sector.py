@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import joins, quantiles, scoring
-from ..session import ensure_checkpoint_dir, new_run_dir
+from ..session import new_run_dir, stage
 from ..sources.store import TableStore
 from . import common, features, fraud
 
@@ -44,8 +44,7 @@ def per_sector(peer: DataFrame, nodes=NODES) -> DataFrame:
 
 def with_peers(reports: DataFrame, peer: DataFrame) -> DataFrame:
     """Reports whose sector is profiled, each with its sector's quantile arrays."""
-    ensure_checkpoint_dir(reports.sparkSession)
-    wide = per_sector(peer).checkpoint()
+    wide = stage(per_sector(peer), "sector_quantiles")
     return reports.join(joins.lookup_side(wide), "sector_code", "inner")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -32,6 +32,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def stage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``DataFrame.checkpoint()``, but through a plain
+    Parquet write: the stored copy survives lost executors, and the plan that
+    reads it is a file scan whose columns and filters are pushed down.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/stages/{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def output_root(spark: SparkSession) -> str:
     """Root of the tables jobs write; ``panelnet.output.dir`` overrides it."""
     configured = spark.conf.get("panelnet.output.dir", None)
