@@ -94,3 +94,71 @@ class TableStore:
             [(version, datetime.now(timezone.utc), None, tag)], LOG_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self.path(name) + "/_log")
+
+
+class UpsertTable:
+    """A keyed table kept current by micro-batches, stored as plain Parquet.
+
+    Each micro-batch writes the new versions of the keys it changed to
+    ``<root>/batch=<id>/`` and then a commit marker; a batch that is run again
+    after a failure overwrites its own folder, so nothing is duplicated.  A read
+    takes, per key, the row of the newest committed batch (merge on read);
+    ``compact`` folds everything committed so far into one snapshot so later
+    reads start from it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: list[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = list(key)
+
+    def _marker_root(self) -> str:
+        return f"{self.root}/_committed"
+
+    def _snapshot_root(self) -> str:
+        return f"{self.root}/_snapshots"
+
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id:012d}")
+        marker = self.spark.createDataFrame([(int(batch_id),)], "batch_id BIGINT")
+        marker.coalesce(1).write.mode("overwrite").parquet(f"{self._marker_root()}/batch={batch_id:012d}")
+
+    def _ids(self, root: str, column: str) -> list[int]:
+        try:
+            rows = self.spark.read.parquet(root).select(column).distinct().collect()
+        except AnalysisException:
+            return []
+        return sorted(int(r[0]) for r in rows)
+
+    def committed(self) -> list[int]:
+        """Committed batch ids: one row per micro-batch, so bounded by the run length."""
+        return self._ids(self._marker_root(), "batch_id")
+
+    def read(self) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        snaps = self._ids(self._snapshot_root(), "upto")
+        upto = snaps[-1] if snaps else -1
+        batches = [b for b in self.committed() if b > upto]
+        parts = []
+        if snaps:
+            snap = self.spark.read.parquet(f"{self._snapshot_root()}/upto={upto:012d}")
+            parts.append(snap.withColumn("_batch", F.lit(upto).cast("long")))
+        if batches:
+            new = self.spark.read.parquet(self.root).where(F.col("batch").isin(batches))
+            parts.append(new.withColumnRenamed("batch", "_batch").withColumn("_batch", F.col("_batch").cast("long")))
+        if not parts:
+            raise FileNotFoundError(f"upsert table {self.root} has no committed batch")
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        values = [c for c in rows.columns if c != "_batch"]
+        latest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_r"))
+        return latest.select(*[F.col(f"_r.{c}").alias(c) for c in values])
+
+    def compact(self) -> None:
+        """Write everything committed so far as one snapshot."""
+        done = self.committed()
+        if not done:
+            return
+        self.read().write.mode("overwrite").parquet(f"{self._snapshot_root()}/upto={done[-1]:012d}")
