@@ -15,7 +15,7 @@ from ..operators import binning, encoding, moments, quantiles, scaling, stats
 from ..operators import windows as win
 from ..session import stage
 from ..sources import csv_io
-from . import common
+from . import common, ingest
 from .ingest import _store
 
 SPEC = common.SPEC
@@ -217,3 +217,85 @@ def binned_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, "binned_csv_export")
     store.write("binned_training_windows", binned, fmt="csv", options=csv_io.WRITE_OPTIONS)
     return csv_io.read(spark, store.read_path("binned_training_windows"), schema)
+
+
+# -- reference SQL (DuckDB, input tables registered as views under their names) ----
+
+_KPIS = tuple(f"kpi_{i:02d}" for i in range(1, 17))
+_LAYER_COLUMNS = ",\n       ".join(f"a.{k} AS {k}_1, b.{k} AS {k}_2" for k in _KPIS)
+_VALUES = _KPIS + ("company_age", "charter_capital", "sector_code")
+_ALL_PRESENT = " AND ".join(f"a.{c} IS NOT NULL AND b.{c} IS NOT NULL" for c in _VALUES)
+_WINDOW_SELECT = f"""
+SELECT concat(g.s, '_', g.s + 1, '_', g.tax_id) AS report_id, g.tax_id, g.s AS window_start,
+       {_LAYER_COLUMNS},
+       a.company_age, a.charter_capital, a.sector_code"""
+_WINDOW_FROM = f"""
+FROM (SELECT tax_id, s FROM (SELECT DISTINCT tax_id FROM panel) e, (SELECT unnest(range(2015, 2023)) AS s) y) g
+LEFT JOIN panel a ON a.tax_id = g.tax_id AND a.fiscal_year = g.s
+LEFT JOIN panel b ON b.tax_id = g.tax_id AND b.fiscal_year = g.s + 1"""
+
+# Every company's two-year reports, gaps kept as nulls.
+REPORT_WINDOWS_SQL = f"""
+WITH panel AS ({ingest.CORRECTED_PANEL_SQL})
+{_WINDOW_SELECT}
+{_WINDOW_FROM}
+"""
+
+# The complete windows training uses.
+COMPLETE_WINDOWS_SQL = f"""
+WITH panel AS ({ingest.CORRECTED_PANEL_SQL})
+{_WINDOW_SELECT}
+{_WINDOW_FROM}
+WHERE {_ALL_PRESENT}
+"""
+
+_NUMERIC_NODES = tuple(f"{k}_{layer}" for k in _KPIS for layer in (1, 2)) + ("company_age", "charter_capital")
+_UNPIVOT_NUMERIC = " UNION ALL ".join(
+    f"SELECT '{n}' AS node, {i} AS pos, CAST({n} AS DOUBLE) AS value FROM complete" for i, n in enumerate(_NUMERIC_NODES)
+)
+
+# Per-node mean, min, sample sd and max over the complete windows.
+WINDOW_NORMALIZERS_SQL = f"""
+WITH complete AS ({COMPLETE_WINDOWS_SQL}),
+long AS ({_UNPIVOT_NUMERIC})
+SELECT node, avg(value) AS mean, min(value) AS min, stddev_samp(value) AS sd, max(value) AS max
+FROM long GROUP BY node, pos ORDER BY pos
+"""
+
+# The sector dictionary: codes numbered in byte order of the text.
+ENCODE_LEVELS_SQL = f"""
+WITH complete AS ({COMPLETE_WINDOWS_SQL})
+SELECT 'sector_code' AS node, sector_code AS level, CAST(row_number() OVER (ORDER BY sector_code) AS INTEGER) AS code
+FROM (SELECT DISTINCT sector_code FROM complete WHERE sector_code IS NOT NULL)
+"""
+
+_DYNAMIC_NODES = tuple(f"{k}_{layer}" for k in _KPIS for layer in (1, 2))
+_UNPIVOT_REPORTS = " UNION ALL ".join(f"SELECT report_id, '{n}' AS node, {n} AS value FROM reports" for n in _DYNAMIC_NODES)
+
+# Sign label of every report's yearly indicator values.
+BIN_SIGN_SQL = f"""
+WITH reports AS ({REPORT_WINDOWS_SQL})
+SELECT report_id, node,
+       CASE WHEN value IS NULL THEN 'NAA' WHEN value < 0 THEN 'NEG' WHEN value = 0 THEN 'ZER' ELSE 'POS' END AS label
+FROM ({_UNPIVOT_REPORTS})
+"""
+
+# Share of zeros per numeric node.
+DROP_DOMINATED_SQL = f"""
+WITH complete AS ({COMPLETE_WINDOWS_SQL}),
+long AS ({_UNPIVOT_NUMERIC})
+SELECT node, avg(CASE WHEN value = 0 THEN 1.0 ELSE 0.0 END) AS zero_share,
+       avg(CASE WHEN value = 0 THEN 1.0 ELSE 0.0 END) >= 0.5 AS dropped
+FROM long GROUP BY node, pos ORDER BY pos
+"""
+
+_UNPIVOT_PEERS = " UNION ALL ".join(
+    f"SELECT sector_code, '{k}_2' AS node, {k}_2 AS value FROM complete WHERE sector_code IS NOT NULL" for k in _KPIS
+)
+
+# Observed type-7 quantiles of every later-year indicator per sector.
+SECTOR_PEER_QUANTILES_SQL = f"""
+WITH complete AS ({COMPLETE_WINDOWS_SQL})
+SELECT sector_code, node, count(*) AS n, quantile_cont(value, [0.0, 0.05, 0.95, 1.0]) AS quantiles
+FROM ({_UNPIVOT_PEERS}) GROUP BY sector_code, node
+"""

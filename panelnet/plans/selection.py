@@ -49,3 +49,18 @@ def sector_band_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     code = dictionary["sector_code"][sector]
     coded = encoding.code_of("sector_code", dictionary["sector_code"])
     return training.where(coded.between(code - 0.5, code + 0.5)).select("report_id", "sector_code")
+
+
+# -- reference SQL (DuckDB, input tables registered as views under their names) ----
+
+# Reports with tiny tax or a huge loss.
+REPORTS_IN_RANGES_SQL = f"""
+SELECT report_id, kpi_03_2, kpi_04_2 FROM ({features.REPORT_WINDOWS_SQL})
+WHERE kpi_03_2 BETWEEN 0 AND 10 OR kpi_04_2 BETWEEN -1e13 AND -1e6
+"""
+
+# Reports passing every band test.
+REPORTS_NEAR_VALUES_SQL = f"""
+SELECT report_id, kpi_01_2, kpi_03_2, kpi_14_2 FROM ({features.REPORT_WINDOWS_SQL})
+WHERE kpi_01_2 BETWEEN 9500 AND 10500 AND kpi_03_2 <= 100 AND kpi_14_2 >= 5
+"""
