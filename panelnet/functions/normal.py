@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from statistics import NormalDist
 
-import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,74 +44,6 @@ def quantile(p: float) -> float:
     return NormalDist().inv_cdf(p)
 
 
-# ---------------------------------------------------------------------------
-# NumPy versions for Arrow-batched tasks.
-
-
-def np_upper_tail(z):
-    z = np.asarray(z, dtype=float)
-    a = np.abs(z)
-    t = 1.0 / (1.0 + AS_P * a)
-    tail = INV_SQRT_2PI * np.exp(-0.5 * a * a) * _poly(t)
-    return np.where(z >= 0, tail, 1.0 - tail)
-
-
-def np_cdf(z):
-    return np_upper_tail(-np.asarray(z, dtype=float))
-
-
-def np_erfc(x):
-    """Complementary error function, fractional error below 1.2e-7 everywhere
-    (Chebyshev fit of Numerical Recipes, 2nd ed., 6.2)."""
-    x = np.asarray(x, dtype=float)
-    z = np.abs(x)
-    t = 1.0 / (1.0 + 0.5 * z)
-    ans = t * np.exp(
-        -z * z
-        - 1.26551223
-        + t * (1.00002368 + t * (0.37409196 + t * (0.09678418 + t * (-0.18628806 + t * (0.27886807
-        + t * (-1.13520398 + t * (1.48851587 + t * (-0.82215223 + t * 0.17087277))))))))
-    )
-    return np.where(x >= 0, ans, 2.0 - ans)
-
-
-def np_sf(z):
-    """Upper tail with small relative error, also far out (down to about 1e-300)."""
-    return 0.5 * np_erfc(np.asarray(z, dtype=float) / math.sqrt(2.0))
-
-
-def np_ppf(p):
-    """Standard normal quantile (Acklam's rational approximation refined by one
-    Halley step), vectorised."""
-    p = np.asarray(p, dtype=float)
-    a = (-3.969683028665376e01, 2.209460984245205e02, -2.759285104469687e02,
-         1.383577518672690e02, -3.066479806614716e01, 2.506628277459239e00)
-    b = (-5.447609879822406e01, 1.615858368580409e02, -1.556989798598866e02,
-         6.680131188771972e01, -1.328068155288572e01)
-    c = (-7.784894002430293e-03, -3.223964580411365e-01, -2.400758277161838e00,
-         -2.549732539343734e00, 4.374664141464968e00, 2.938163982698783e00)
-    d = (7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e00, 3.754408661907416e00)
-    lo, hi = 0.02425, 1 - 0.02425
-    out = np.empty_like(p)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        q = np.sqrt(-2 * np.log(np.where(p < lo, p, 0.5)))
-        low = (((((c[0] * q + c[1]) * q + c[2]) * q + c[3]) * q + c[4]) * q + c[5]) / (
-            (((d[0] * q + d[1]) * q + d[2]) * q + d[3]) * q + 1)
-        q2 = np.sqrt(-2 * np.log(np.where(p > hi, 1 - p, 0.5)))
-        high = -(((((c[0] * q2 + c[1]) * q2 + c[2]) * q2 + c[3]) * q2 + c[4]) * q2 + c[5]) / (
-            (((d[0] * q2 + d[1]) * q2 + d[2]) * q2 + d[3]) * q2 + 1)
-        qm = p - 0.5
-        r = qm * qm
-        mid = (((((a[0] * r + a[1]) * r + a[2]) * r + a[3]) * r + a[4]) * r + a[5]) * qm / (
-            ((((b[0] * r + b[1]) * r + b[2]) * r + b[3]) * r + b[4]) * r + 1)
-        out = np.where(p < lo, low, np.where(p > hi, high, mid))
-        e = 0.5 * np_erfc(-out / math.sqrt(2.0)) - p
-        u = e * math.sqrt(2 * math.pi) * np.exp(out * out / 2)
-        out = out - u / (1 + out * u / 2)
-    out = np.where(p <= 0, -np.inf, np.where(p >= 1, np.inf, out))
-    return out
-
-
 # ---------------------------------------------------------------------------
 # Student t, for confidence intervals and partial-correlation tests.
 

@@ -21,7 +21,7 @@ from collections import deque
 
 import numpy as np
 
-from ..functions.normal import np_upper_tail
+from ..functions import normal_np
 
 HC, TABU, IAMB, FAST_IAMB, INTER_IAMB = "hc", "tabu", "iamb", "fast.iamb", "inter.iamb"
 ALGORITHMS = (HC, TABU, IAMB, FAST_IAMB, INTER_IAMB)
@@ -255,7 +255,7 @@ class PartialCorrelation:
         if dof <= 0:
             return 1.0
         z = 0.5 * math.log((1 + rho) / (1 - rho)) * math.sqrt(dof)
-        return float(2.0 * np_upper_tail(abs(z)))
+        return float(2.0 * normal_np.sf(abs(z)))
 
     def dependent(self, x: int, y: int, given) -> bool:
         return self.pvalue(x, y, given) <= self.alpha
