@@ -3,8 +3,7 @@
 Used inside Arrow-batched tasks, where probabilities of narrow boxes far out in
 a tail must keep their relative accuracy: the complementary error function
 below has fractional error under 1.2e-7 everywhere (the Chebyshev fit published
-in Numerical Recipes), and the inverse is Acklam's rational approximation
-refined by one Halley step.
+in Numerical Recipes), and the inverse is Acklam's rational approximation.
 """
 
 from __future__ import annotations
@@ -55,12 +54,12 @@ def pdf(z):
 
 
 def box(a, b):
-    """P(a <= Z <= b), computed from whichever tail keeps it accurate."""
+    """P(a <= Z <= b); an interval above the mean is mirrored below it, so the two
+    CDF values are small and their difference keeps its relative accuracy."""
     a = np.asarray(a, dtype=float)
     b = np.asarray(b, dtype=float)
-    upper = sf(a) - sf(b)
-    lower = cdf(b) - cdf(a)
-    return np.clip(np.where(a > 0, upper, lower), 0.0, 1.0)
+    flip = a > 0
+    return np.clip(cdf(np.where(flip, -a, b)) - cdf(np.where(flip, -b, a)), 0.0, 1.0)
 
 
 def _poly(coeffs, x):
@@ -71,10 +70,9 @@ def _poly(coeffs, x):
 
 
 def ppf(p):
-    """Standard normal quantile of ``p`` in (0, 1)."""
+    """Standard normal quantile of ``p`` in (0, 1), relative error below 1.2e-9."""
     p = np.clip(np.asarray(p, dtype=float), 1e-300, 1.0 - 1e-16)
     q = np.minimum(p, 1.0 - p)
-    out = np.empty_like(p)
     tail = q < ACKLAM_LOW
     r = np.sqrt(-2.0 * np.log(np.where(tail, q, 0.5)))
     x_tail = _poly(ACKLAM_C, r) / (_poly(ACKLAM_D, r) * r + 1.0)
@@ -82,12 +80,7 @@ def ppf(p):
     s = c * c
     x_mid = c * _poly(ACKLAM_A, s) / (_poly(ACKLAM_B, s) * s + 1.0)
     lower = np.where(tail, x_tail, x_mid)  # quantile of q (<= 0.5)
-    out = np.where(p <= 0.5, lower, -lower)
-    # One Halley step on the tail that holds p.
-    e = np.where(p <= 0.5, cdf(out) - p, (1.0 - p) - sf(out))
-    sign = np.where(p <= 0.5, 1.0, 1.0)
-    u = sign * e * SQRT2PI * np.exp(0.5 * out * out)
-    return out - u / (1.0 + 0.5 * out * u)
+    return np.where(p <= 0.5, lower, -lower)
 
 
 def isf(q):

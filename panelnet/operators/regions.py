@@ -90,6 +90,35 @@ def _event_prob(mean, sd, lo, hi):
     return np.where(np.broadcast_to(hi > lo, p.shape), p, 0.0)
 
 
+def _ordered_terms(cmean, cov, lo_b, hi_b, ev_lo, ev_hi, points):
+    """``_evidence_terms`` with each row's intervals integrated most restrictive first
+    (smallest marginal probability first, as Genz and Bretz advise): the weight of
+    the later steps then varies little across the sample, even far in a tail."""
+    nb = lo_b.shape[1]
+    rows = lo_b.shape[0]
+    p_a = np.empty(rows)
+    p_ea = np.empty(ev_lo.shape)
+    if nb <= 1:
+        u = nn.lattice(points, max(nb, 1))[:, :nb]
+        return _evidence_terms(cmean[:, :nb], cov[:nb, :nb], lo_b, hi_b, cmean[:, nb:], cov[nb:, :nb],
+                               np.diag(cov)[nb:], ev_lo, ev_hi, u)
+    sd = np.sqrt(np.diag(cov)[:nb])
+    marginal = nn.box((lo_b - cmean[:, :nb]) / sd, (hi_b - cmean[:, :nb]) / sd)
+    orders = np.argsort(marginal, axis=1, kind="stable")
+    u = nn.lattice(points, nb)
+    for order in {tuple(o) for o in orders.tolist()}:
+        pick = np.flatnonzero((orders == np.asarray(order)).all(axis=1))
+        o = list(order)
+        full = o + list(range(nb, cov.shape[0]))
+        c = cov[np.ix_(full, full)]
+        m = cmean[np.ix_(pick, full)]
+        a, e = _evidence_terms(m[:, :nb], c[:nb, :nb], lo_b[np.ix_(pick, o)], hi_b[np.ix_(pick, o)], m[:, nb:],
+                               c[nb:, :nb], np.diag(c)[nb:], ev_lo[pick], ev_hi[pick], u)
+        p_a[pick] = a
+        p_ea[pick] = e
+    return p_a, p_ea
+
+
 def _condition(joint: JointNormal, keep, given):
     """Gain and covariance of ``keep`` given exact values of ``given``."""
     ik, ig = joint.index(keep), joint.index(given)
@@ -158,12 +187,7 @@ def conditional(
                 cmean = base[None, :] + (x_p - mu_p[None, :]) @ gain.T
             else:
                 cmean = np.broadcast_to(base, (rows.size, base.size)).copy()
-            nb = len(sub)
-            u = nn.lattice(points, max(nb, 1))[:, :nb]
-            p_a, p_ea = _evidence_terms(
-                cmean[:, :nb], cov[:nb, :nb], lo[np.ix_(rows, sub)], hi[np.ix_(rows, sub)],
-                cmean[:, nb:], cov[nb:, :nb], np.diag(cov)[nb:], ev_lo[rows], ev_hi[rows], u,
-            )
+            p_a, p_ea = _ordered_terms(cmean, cov, lo[np.ix_(rows, sub)], hi[np.ix_(rows, sub)], ev_lo[rows], ev_hi[rows], points)
             den += sign * p_a
             num += sign * p_ea
         with np.errstate(divide="ignore", invalid="ignore"):

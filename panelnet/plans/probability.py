@@ -20,6 +20,10 @@ from . import features, fraud, model
 BAND_ALL, BAND_ANY, AT_MOST = "band_all", "band_any", "at_most"
 REL_TOL = 0.05
 CHUNK = 256
+# Lattice sizes: within 0.001 of a 16k-point answer for two evidence intervals, and
+# within about 0.002 for the four of the per-indicator probabilities.
+FRAUD_POINTS = 1024
+KPI_POINTS = 2048
 
 # Events and evidence of the per-indicator probabilities under the known structure.
 KPI_EVENTS = ("kpi_03_2", "kpi_04_2")
@@ -89,7 +93,8 @@ def fraud_region_scores(reports: DataFrame, m: scoring.RegressionModel, mode: st
             out = np.full((len(pdf), 3), np.nan)
             for s in _chunks(len(pdf)):
                 res = regions.conditional(
-                    joint, [target], elo[s][:, None, :], ehi[s][:, None, :], evidence, lo[s], hi[s], evidence_mode
+                    joint, [target], elo[s][:, None, :], ehi[s][:, None, :], evidence, lo[s], hi[s], evidence_mode,
+                    FRAUD_POINTS,
                 )
                 out[s] = res[:, 0, :]
             yield pd.DataFrame(
@@ -146,7 +151,9 @@ def event_probabilities(reports: DataFrame, joint: gaussian.JointNormal, events,
             elo, ehi = regions.relative_band(np.nan_to_num(v, nan=0.0), REL_TOL)
             out = np.full(v.shape, np.nan)
             for s in _chunks(len(pdf)):
-                res = regions.conditional(joint, events, elo[s][:, :, None], ehi[s][:, :, None], evidence, lo[s], hi[s])
+                res = regions.conditional(
+                    joint, events, elo[s][:, :, None], ehi[s][:, :, None], evidence, lo[s], hi[s], regions.ALL, KPI_POINTS
+                )
                 out[s] = res[:, :, 0]
             frames = [
                 pd.DataFrame({"report_id": pdf["report_id"], "node": t, "_v": v[:, i], "_p": out[:, i]})

@@ -70,3 +70,15 @@ def test_far_tail_evidence_keeps_its_accuracy():
     got = regions.conditional(j, ["t"], np.array([[[8.9]]]), np.array([[[9.1]]]), ["x"], lo, hi)[0, 0, 0]
     want = NormalDist(9.00005, 0.1).cdf(9.1) - NormalDist(9.00005, 0.1).cdf(8.9)
     assert abs(got - want) < 1e-3
+
+
+def test_correlated_far_tail_boxes_converge():
+    # Two strongly correlated evidence nodes, both about 12 sd out, and a target that
+    # depends sharply on them: the answer must not depend on the lattice size.
+    cov = np.array([[1.0, 0.8, 0.9], [0.8, 1.0, 0.85], [0.9, 0.85, 1.0]])
+    j = JointNormal(["a", "b", "t"], np.zeros(3), cov)
+    lo, hi = np.array([[11.0, 12.5]]), np.array([[11.6, 13.3]])
+    elo, ehi = np.array([[[11.5]]]), np.array([[[12.5]]])
+    coarse = regions.conditional(j, ["t"], elo, ehi, ["a", "b"], lo, hi, points=2048)[0, 0, 0]
+    fine = regions.conditional(j, ["t"], elo, ehi, ["a", "b"], lo, hi, points=32768)[0, 0, 0]
+    assert 0.0 < fine < 1.0 and abs(coarse - fine) < 0.005
