@@ -199,3 +199,23 @@ def sector_probability(spark: SparkSession, data_dir: str) -> DataFrame:
             yield pd.DataFrame({"report_id": pdf["report_id"], "prob": probs})
 
     return spread(prepared).mapInPandas(run, "report_id STRING, prob DOUBLE")
+
+
+def sector_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Band score of each report's later-year indicators against the learned network's
+    profile of its sector (quantiles at 1/1001, 0.05, 0.95 and 1000/1001), beside the
+    observed-peer scores of ``sector_scores``.  Reports whose sector has no profile
+    get no rows."""
+    profiles = sector_profiles(spark, data_dir).where(F.col("quantiles").isNotNull())
+    reports, _ = features.scoring_base(spark, data_dir)
+    peered = sector.with_peers(reports, profiles)
+    items = [
+        F.struct(
+            F.lit(n).alias("node"), F.col(n).alias("value"), sector.score_column(n).alias("score"),
+            F.col(f"{n}__q").isNotNull().alias("_profiled"),
+        )
+        for n in sector.NODES
+    ]
+    long = peered.select("report_id", F.explode(F.array(*items)).alias("s")).select("report_id", "s.*")
+    # An indicator the network could not learn (constant in training) has no profile.
+    return long.where("_profiled").drop("_profiled")
