@@ -193,6 +193,10 @@ def conditional(
         with np.errstate(divide="ignore", invalid="ignore"):
             ratio = num / den[:, None, None]
         ratio = np.where((den > 1e-300)[:, None, None], np.clip(ratio, 0.0, 1.0), np.nan)
+        if mode == ANY and not boxes:
+            # Evidence given only as zero-width intervals makes an empty union.
+            empty = (~missing[rows]).any(axis=1)
+            ratio[empty] = np.nan
         out[rows] = ratio
     return out
 

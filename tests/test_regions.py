@@ -58,8 +58,14 @@ def test_point_evidence_is_exact_conditioning():
 def test_union_ignores_zero_width_bands_and_missing_values():
     j = law()
     elo, ehi = np.array([[[-np.inf]]]), np.array([[[0.0]]])
-    none = regions.conditional(j, ["t"], elo, ehi, ["a", "b"], np.array([[np.nan, 1.0]]), np.array([[np.nan, 1.0]]), "any")
-    assert abs(none[0, 0, 0] - NormalDist(j.mean[2], j.cov[2, 2] ** 0.5).cdf(0.0)) < 1e-6
+    unconditioned = NormalDist(j.mean[2], j.cov[2, 2] ** 0.5).cdf(0.0)
+    lo = np.array([[np.nan, np.nan], [np.nan, 1.0], [0.0, 1.0]])
+    hi = np.array([[np.nan, np.nan], [np.nan, 1.0], [0.5, 1.0]])
+    got = regions.conditional(j, ["t"], np.repeat(elo, 3, 0), np.repeat(ehi, 3, 0), ["a", "b"], lo, hi, "any")[:, 0, 0]
+    only_a = regions.conditional(j, ["t"], elo, ehi, ["a"], lo[2:, :1], hi[2:, :1])[0, 0, 0]
+    # No evidence: no conditioning.  Only a zero-width band: an empty union.  A zero-width
+    # band next to a real one adds nothing to it.
+    assert abs(got[0] - unconditioned) < 1e-6 and np.isnan(got[1]) and abs(got[2] - only_a) < 1e-6
 
 
 def test_far_tail_evidence_keeps_its_accuracy():
