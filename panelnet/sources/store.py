@@ -100,17 +100,26 @@ class UpsertTable:
     """A keyed table kept current by micro-batches, stored as plain Parquet.
 
     Each micro-batch writes the new versions of the keys it changed to
-    ``<root>/batch=<id>/`` and then a commit marker; a batch that is run again
-    after a failure overwrites its own folder, so nothing is duplicated.  A read
-    takes, per key, the row of the newest committed batch (merge on read);
-    ``compact`` folds everything committed so far into one snapshot so later
-    reads start from it.
+    ``<root>/batch=<id>/bucket=<b>/`` and then a commit marker; a batch that is run
+    again after a failure overwrites its own folder, so nothing is duplicated.  A
+    read takes, per key, the row of the newest committed batch (merge on read).
+    Rows are bucketed by a hash of ``bucket_key`` so that a reader interested in a
+    few keys reads only their buckets; ``compact`` folds everything committed so
+    far into one snapshot so later reads start from it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: list[str]):
+    def __init__(self, spark: SparkSession, root: str, key: list[str], bucket_key: str | None = None, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = list(key)
+        self.bucket_key = bucket_key or self.key[0]
+        self.buckets = buckets
+
+    def bucket_of(self, column=None):
+        from pyspark.sql import functions as F
+
+        col = F.col(self.bucket_key) if column is None else column
+        return F.pmod(F.xxhash64(col), F.lit(self.buckets)).cast("int")
 
     def _marker_root(self) -> str:
         return f"{self.root}/_committed"
@@ -119,7 +128,8 @@ class UpsertTable:
         return f"{self.root}/_snapshots"
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id:012d}")
+        bucketed = df.withColumn("bucket", self.bucket_of())
+        bucketed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/batch={batch_id:012d}")
         marker = self.spark.createDataFrame([(int(batch_id),)], "batch_id BIGINT")
         marker.coalesce(1).write.mode("overwrite").parquet(f"{self._marker_root()}/batch={batch_id:012d}")
 
@@ -134,7 +144,9 @@ class UpsertTable:
         """Committed batch ids: one row per micro-batch, so bounded by the run length."""
         return self._ids(self._marker_root(), "batch_id")
 
-    def read(self) -> DataFrame:
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """The current table; with ``buckets``, only the rows of those buckets (their
+        folders alone are listed and read)."""
         from pyspark.sql import functions as F
 
         snaps = self._ids(self._snapshot_root(), "upto")
@@ -152,13 +164,16 @@ class UpsertTable:
         rows = parts[0]
         for p in parts[1:]:
             rows = rows.unionByName(p)
-        values = [c for c in rows.columns if c != "_batch"]
+        if buckets is not None:
+            rows = rows.where(F.col("bucket").isin([int(b) for b in buckets]))
+        values = [c for c in rows.columns if c not in ("_batch", "bucket")]
         latest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_r"))
         return latest.select(*[F.col(f"_r.{c}").alias(c) for c in values])
 
     def compact(self) -> None:
-        """Write everything committed so far as one snapshot."""
+        """Write everything committed so far as one snapshot, bucketed like the batches."""
         done = self.committed()
         if not done:
             return
-        self.read().write.mode("overwrite").parquet(f"{self._snapshot_root()}/upto={done[-1]:012d}")
+        snap = self.read().withColumn("bucket", self.bucket_of())
+        snap.write.mode("overwrite").partitionBy("bucket").parquet(f"{self._snapshot_root()}/upto={done[-1]:012d}")
