@@ -96,13 +96,6 @@ def t_cdf(t: float, df: float) -> float:
     return 1.0 - tail if t > 0 else tail
 
 
-def t_two_sided_p(t: float, df: float) -> float:
-    if df <= 0 or math.isnan(t):
-        return 1.0
-    x = df / (df + t * t)
-    return betainc(df / 2.0, 0.5, x)
-
-
 def t_quantile(q: float, df: float) -> float:
     """Student t quantile by bisection on ``t_cdf`` (monotone, exact to 1e-12)."""
     if not 0.0 < q < 1.0:

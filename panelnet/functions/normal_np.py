@@ -83,11 +83,6 @@ def ppf(p):
     return np.where(p <= 0.5, lower, -lower)
 
 
-def isf(q):
-    """The z with P(Z >= z) = q, accurate for tiny q."""
-    return -ppf(q)
-
-
 def lattice(n: int, dims: int) -> np.ndarray:
     """``n`` points of a rank-1 lattice in ``[0, 1)^dims`` (Richtmyer: multiples of
     square roots of primes), shifted off the corners."""

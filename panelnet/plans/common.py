@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import windows as win
 from ..sources import corrections as corr
 from ..sources import filings
-from ..spec import FILINGS_SPEC, PanelSpec, spec_from_catalog
+from ..spec import FILINGS_SPEC, PanelSpec
 
 SPEC = FILINGS_SPEC
 
@@ -39,11 +39,4 @@ def report_windows(spark: SparkSession, data_dir: str, spec: PanelSpec = SPEC) -
 
 
 def complete_windows(spark: SparkSession, data_dir: str, spec: PanelSpec = SPEC) -> DataFrame:
-    return win.complete_windows(corrected_panel(spark, data_dir), spec)
-
-
-def catalog_spec(spark: SparkSession, data_dir: str) -> PanelSpec:
-    """The panel spec as the indicator catalog declares it (windows of two years)."""
-    return spec_from_catalog(
-        table(spark, data_dir, "kpi_catalog"), SPEC.entity, SPEC.period, SPEC.periods, SPEC.window
-    )
+    return win.complete_windows(corrected_panel(spark, data_dir), spec)
\ No newline at end of file

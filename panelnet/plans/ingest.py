@@ -21,12 +21,6 @@ def _store(spark: SparkSession, job: str) -> TableStore:
     return TableStore(spark, new_run_dir(spark, job))
 
 
-def write_and_read(spark: SparkSession, job: str, name: str, df: DataFrame) -> DataFrame:
-    store = _store(spark, job)
-    store.write(name, df)
-    return store.read(name)
-
-
 def clean_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated, de-duplicated panel: the latest valid filing per company and year."""
     store = _store(spark, "clean_filings")

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Indicator columns of a yearly tax filing.
@@ -82,19 +81,6 @@ class PanelSpec:
         """Periods at which a window can start."""
         return self.periods[: len(self.periods) - self.window + 1]
 
-    def kind_of(self, variable: str) -> str:
-        if variable in self.dynamic:
-            return DYNAMIC
-        if variable in self.static_continuous:
-            return STATIC_CONTINUOUS
-        if variable in self.static_discrete:
-            return STATIC_DISCRETE
-        raise KeyError(variable)
-
-    def window_columns(self) -> list[str]:
-        """Column order of a window table after its keys."""
-        return self.dynamic_nodes + list(self.statics)
-
 
 FILINGS_SPEC = PanelSpec(
     entity="tax_id",
@@ -107,29 +93,6 @@ FILINGS_SPEC = PanelSpec(
 )
 
 
-def spec_from_catalog(catalog: DataFrame, entity: str, period: str, periods, window: int) -> PanelSpec:
-    """Build a spec from an indicator catalog ``(kpi_code, kpi_role, ...)``.
-
-    The catalog lists variables, not data, so it is small by construction; it is
-    read in catalog order and kept in the driver like any model table.
-    """
-    rows = catalog.select("kpi_code", "kpi_role").collect()
-    by_role: dict[str, list[str]] = {DYNAMIC: [], STATIC_CONTINUOUS: [], STATIC_DISCRETE: []}
-    for r in rows:
-        if r.kpi_role not in by_role:
-            raise ValueError(f"unknown kpi_role {r.kpi_role!r} for {r.kpi_code!r}")
-        by_role[r.kpi_role].append(r.kpi_code)
-    return PanelSpec(
-        entity=entity,
-        period=period,
-        periods=tuple(periods),
-        dynamic=tuple(sorted(by_role[DYNAMIC])),
-        static_continuous=tuple(by_role[STATIC_CONTINUOUS]),
-        static_discrete=tuple(by_role[STATIC_DISCRETE]),
-        window=window,
-    )
-
-
 def null_if_missing(c, sentinels=MISSING_SENTINELS):
     """NaN and the missing-value sentinels become NULL; everything else passes."""
     col = F.col(c) if isinstance(c, str) else c
