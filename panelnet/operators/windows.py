@@ -86,3 +86,22 @@ def only_complete(windows: DataFrame) -> DataFrame:
 def split(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(all reports, complete windows) from one ``build`` output."""
     return windows.drop(COMPLETE), only_complete(windows)
+
+
+def pivot_panel(panel: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Long to wide: one row per entity with ``<column>_<period>`` for every value
+    column and period of ``spec``; a period the entity lacks gives nulls.
+
+    ``(entity, period)`` must be a key.  Periods outside ``spec.periods`` are
+    left out, and the period list is given, so the pivot needs no pass to find
+    its values; the aggregate after the shuffle by entity sees at most one row per
+    period.
+    """
+    periods = list(spec.periods)
+    values = list(spec.value_columns)
+    aggs = [
+        F.max(F.when(F.col(spec.period) == F.lit(p), F.col(c))).alias(f"{c}_{p}")
+        for c in values
+        for p in periods
+    ]
+    return panel.where(F.col(spec.period).isin(*periods)).groupBy(spec.entity).agg(*aggs)

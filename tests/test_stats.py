@@ -93,3 +93,16 @@ def test_scaling_laws(spark, tiny):
         assert abs(s[0]) < 1e-9 and abs(s[1] - 1) < 1e-9
         m = mean.agg(F.avg(n), F.max(n) - F.min(n)).first()
         assert abs(m[0]) < 1e-9 and abs(m[1] - 1) < 1e-9
+
+
+def test_pivot_panel_keeps_gaps(spark):
+    from panelnet.operators import windows
+    from panelnet.spec import PanelSpec
+
+    spec = PanelSpec("e", "year", (2017, 2018, 2019), ("x",), ("age",), ("sector",), window=2)
+    rows = [("a", 2017, 1.0, 5.0, "s1"), ("a", 2019, 3.0, 7.0, "s1"), ("b", 2018, 2.0, None, "s2"), ("b", 2030, 9.0, 1.0, "s9")]
+    panel = spark.createDataFrame(rows, "e STRING, year INT, x DOUBLE, age DOUBLE, sector STRING")
+    wide = {r.e: r.asDict() for r in windows.pivot_panel(panel, spec).collect()}
+    assert (wide["a"]["x_2017"], wide["a"]["x_2018"], wide["a"]["x_2019"]) == (1.0, None, 3.0)
+    assert (wide["b"]["x_2018"], wide["b"]["age_2018"], wide["b"]["sector_2018"]) == (2.0, None, "s2")
+    assert "x_2030" not in wide["b"]
