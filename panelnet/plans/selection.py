@@ -48,7 +48,8 @@ def sector_band_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         return training.select("report_id", "sector_code").limit(0)
     code = dictionary["sector_code"][sector]
     coded = encoding.code_of("sector_code", dictionary["sector_code"])
-    return training.where(coded.between(code - 0.5, code + 0.5)).select("report_id", "sector_code")
+    band = predicates.code_band("_code", code, 0.5)
+    return training.withColumn("_code", coded).where(band).select("report_id", "sector_code")
 
 
 # -- reference SQL (DuckDB, input tables registered as views under their names) ----
