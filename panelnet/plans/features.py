@@ -144,11 +144,16 @@ def coded_training(base: DataFrame) -> DataFrame:
     return encoding.encode(base, encoding.collect(sector_dictionary(base)))
 
 
+def abs_correlation_of(complete: DataFrame) -> DataFrame:
+    """Absolute Pearson correlation of every pair of nodes of the complete windows,
+    the sector coded by its dictionary."""
+    m = moments.compute(coded_training(complete), SPEC.nodes)[0]
+    return stats.correlation_frame(complete.sparkSession, m)
+
+
 def abs_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absolute Pearson correlation of every pair of the network's nodes."""
-    base = coded_training(common.complete_windows(spark, data_dir))
-    m = moments.compute(base, SPEC.nodes)[0]
-    return stats.correlation_frame(spark, m)
+    return abs_correlation_of(common.complete_windows(spark, data_dir))
 
 
 def drop_correlated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,11 @@ def learning_data(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[s
     A node that is constant over the training windows has no scaled value and is
     left out of learning.
     """
-    base = features.training_base(spark, data_dir)
+    return learning_data_of(features.training_base(spark, data_dir))
+
+
+def learning_data_of(base: DataFrame) -> tuple[DataFrame, list[str], dict]:
+    """``learning_data`` of already built complete windows."""
     fitted = scaling.as_dict(scaling.fit(base, SPEC.numeric_nodes))
     scaled = scaling.apply(base, fitted, scaling.MIN_MAX)
     coded = encoding.encode(scaled, encoding.collect(features.sector_dictionary(base)))
@@ -53,8 +57,11 @@ def learning_data(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[s
     return coded, usable + list(SPEC.static_discrete), fitted
 
 
-def constraint_lists(spark: SparkSession, data_dir: str):
-    return arcs.constraint_lists(network.arc_constraints(spark, data_dir))
+def constraint_lists(spark: SparkSession, data_dir: str, complete: DataFrame | None = None):
+    """(required, forbidden) arcs; correlations come from ``complete`` when given."""
+    if complete is None:
+        return arcs.constraint_lists(network.arc_constraints(spark, data_dir))
+    return arcs.constraint_lists(network.constraints_from(spark, data_dir, features.abs_correlation_of(complete)))
 
 
 # -- the distributed job -----------------------------------------------------------
@@ -174,8 +181,10 @@ class Bootstrap:
         self.started = time.monotonic()
         self.replicates = replicates
         self.algorithm = algorithm
-        data, self.nodes, self.fitted = learning_data(spark, data_dir)
-        self.required, self.forbidden = constraint_lists(spark, data_dir)
+        base = features.training_base(spark, data_dir)
+        data, self.nodes, self.fitted = learning_data_of(base)
+        self.data = data
+        self.required, self.forbidden = constraint_lists(spark, data_dir, base)
         self.moments = stage(replicate_moments(data, self.nodes, replicates), "moments")
         self.graphs = stage(
             learn_graphs(self.moments, self.nodes, self.required, self.forbidden, algorithm, replicates), "graphs"
@@ -202,8 +211,9 @@ class Bootstrap:
 
 def single_graph(spark: SparkSession, data_dir: str, algorithm: str) -> DataFrame:
     """One structure learned on the training windows themselves (no resampling)."""
-    data, nodes, _ = learning_data(spark, data_dir)
-    required, forbidden = constraint_lists(spark, data_dir)
+    base = features.training_base(spark, data_dir)
+    data, nodes, _ = learning_data_of(base)
+    required, forbidden = constraint_lists(spark, data_dir, base)
     mom = replicate_moments(data, nodes, 0)
     return learn_graphs(mom, nodes, required, forbidden, algorithm, 0).select("src", "dst")
 
@@ -307,7 +317,7 @@ def model_summary(spark: SparkSession, data_dir: str, target: str = TARGET_NODE)
     neighbour sizes, and the strength threshold, in one row."""
     boot = Bootstrap(spark, data_dir)
     fits = boot.fits()
-    data, _, _ = learning_data(spark, data_dir)
+    data = boot.data
     f = fits[target]
     pred = F.lit(float(f.intercept))
     for p, b in zip(f.parents, f.slopes):

@@ -188,14 +188,22 @@ def sector_probability(spark: SparkSession, data_dir: str) -> DataFrame:
             flags = pdf[[f"_a_{n}" for n in nodes]].to_numpy(dtype=bool)
             lo = pdf[[f"_lo_{n}" for n in nodes]].to_numpy(dtype=float, na_value=np.nan)
             hi = pdf[[f"_hi_{n}" for n in nodes]].to_numpy(dtype=float, na_value=np.nan)
+            pick = flags & ~np.isnan(lo) & ~np.isnan(hi)
+            codes = pdf["_code"].to_numpy(dtype=float)
             probs = np.ones(len(pdf))
-            for i, code in enumerate(pdf["_code"].to_numpy(dtype=float)):
-                pick = flags[i] & ~np.isnan(lo[i]) & ~np.isnan(hi[i])
-                if not pick.any():
-                    continue
-                x = sampler.sample(code)[:, pick]
-                inside = (x >= lo[i, pick]) & (x <= hi[i, pick])
-                probs[i] = float(inside.any(axis=1).mean())
+            # Reports of one sector with the same anomalous indicators share one comparison.
+            keys = {}
+            for i in np.flatnonzero(pick.any(axis=1)):
+                keys.setdefault((codes[i], pick[i].tobytes()), []).append(i)
+            for (code, _), rows in keys.items():
+                rows = np.asarray(rows)
+                cols = np.flatnonzero(pick[rows[0]])
+                x = sampler.sample(code)[:, cols]
+                step = max(1, 2_000_000 // (x.shape[0] * cols.size))
+                for start in range(0, rows.size, step):
+                    r = rows[start:start + step]
+                    inside = (x[None, :, :] >= lo[np.ix_(r, cols)][:, None, :]) & (x[None, :, :] <= hi[np.ix_(r, cols)][:, None, :])
+                    probs[r] = inside.any(axis=2).mean(axis=1)
             yield pd.DataFrame({"report_id": pdf["report_id"], "prob": probs})
 
     return spread(prepared).mapInPandas(run, "report_id STRING, prob DOUBLE")
