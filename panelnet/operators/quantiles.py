@@ -60,13 +60,15 @@ def exact(df: DataFrame, keys: list[str], value: str, probs, partitions: int | N
     targets = ranks.join(slices, g).where(
         (F.col("_slice_start") <= F.col("_r")) & (F.col("_r") < F.col("_slice_start") + F.col("_slice_n"))
     ).select(*g, "_pid", "_i", "_which", "_frac", (F.col("_r") - F.col("_slice_start")).alias("_local"))
-    # ``targets`` holds at most two rows per group and probability: bounded by the group count.
+    # ``targets`` holds at most two rows per group and probability.  Its size follows the
+    # number of groups, so no broadcast is forced: adaptive execution broadcasts it when
+    # its measured size is small and shuffles it otherwise.
     in_slice = Window.partitionBy("_pid", *g).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = (
-        ranged.join(F.broadcast(targets.select("_pid", *g).distinct()), ["_pid", *g], "left_semi")
+        ranged.join(targets.select("_pid", *g).distinct(), ["_pid", *g], "left_semi")
         .withColumn("_cum", F.sum("_c").over(in_slice))
     )
-    picked = ranked.join(F.broadcast(targets), ["_pid", *g]).where(
+    picked = ranked.join(targets, ["_pid", *g]).where(
         (F.col("_cum") - F.col("_c") <= F.col("_local")) & (F.col("_local") < F.col("_cum"))
     )
     per_prob = picked.groupBy(*g, "_i").agg(
