@@ -1,8 +1,11 @@
-"""Normal and Student-t distribution functions, as Spark columns and as NumPy.
-
-Spark has no ``erf``.  The normal tail is written with Abramowitz and Stegun
-26.2.17 (absolute error below 7.5e-8), which computes the tail itself rather than
-``1 - cdf`` and so keeps relative accuracy far out.  Quantiles of fixed
+"""Normal and Student-t distribution functions, as Spark columns and in Python.
+
+Spark has no ``erf``.  The normal tail is written with Hart's double-precision
+rational approximation, in the form published by West (2005): a ratio of
+polynomials times ``exp(-z^2/2)`` up to 7.07 and a continued fraction beyond.
+It computes the tail itself rather than ``1 - cdf``, so it keeps its relative
+accuracy far out, and it agrees with the exact function to about 1e-15, so
+probabilities rounded to a few places do not flip.  Quantiles of fixed
 probabilities are literals from the standard library.
 """
 
@@ -14,23 +17,41 @@ from statistics import NormalDist
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Abramowitz and Stegun 26.2.17: t = 1 / (1 + P z), tail = phi(z) * (B1 t + ... + B5 t^5).
-AS_P = 0.2316419
-AS_B = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
-
-INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
-
-
-def _poly(t):
-    b1, b2, b3, b4, b5 = AS_B
-    return t * (b1 + t * (b2 + t * (b3 + t * (b4 + t * b5))))
+# Hart's approximation of P(Z <= -x) for 0 <= x < 7.07: numerator and denominator
+# polynomial coefficients, highest power first.
+HART_NUM = (
+    3.52624965998911e-02, 0.700383064443688, 6.37396220353165, 33.912866078383,
+    112.079291497871, 221.213596169931, 220.206867912376,
+)
+HART_DEN = (
+    8.83883476483184e-02, 1.75566716318264, 16.064177579207, 86.7807322029461,
+    296.564248779674, 637.333633378831, 793.826512519948, 440.413735824752,
+)
+HART_SWITCH = 7.07106781186547
+SQRT_2PI = 2.506628274631
+
+
+def _horner(x: Column, coeffs) -> Column:
+    out = F.lit(coeffs[0])
+    for c in coeffs[1:]:
+        out = out * x + F.lit(c)
+    return out
+
+
+def _lower_tail_of_abs(a: Column) -> Column:
+    """P(Z <= -a) for a >= 0."""
+    e = F.exp(-a * a / F.lit(2.0))
+    near = e * _horner(a, HART_NUM) / _horner(a, HART_DEN)
+    frac = a + F.lit(0.65)
+    for k in (4.0, 3.0, 2.0, 1.0):
+        frac = a + F.lit(k) / frac
+    far = e / frac / F.lit(SQRT_2PI)
+    return F.when(a > F.lit(37.0), F.lit(0.0)).when(a < F.lit(HART_SWITCH), near).otherwise(far)
 
 
 def upper_tail(z: Column) -> Column:
     """P(Z >= z) for a standard normal Z, as a column expression."""
-    a = F.abs(z)
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(AS_P) * a)
-    tail = F.lit(INV_SQRT_2PI) * F.exp(-a * a / F.lit(2.0)) * _poly(t)
+    tail = _lower_tail_of_abs(F.abs(z))
     return F.when(z >= 0, tail).otherwise(F.lit(1.0) - tail)
 
 

@@ -4,6 +4,7 @@ import math
 from statistics import NormalDist
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from panelnet.operators import scoring
@@ -27,6 +28,12 @@ def test_enclosing_range_is_closed_on_the_left(spark):
     assert got == [(-inf, 1.0), (1.0, 2.0), (2.0, 3.0), (4.0, inf), (4.0, inf), (None, None)]
 
 
+def half_up(x: float, places: int = 3) -> float:
+    from decimal import ROUND_HALF_UP, Decimal
+
+    return float(Decimal(repr(x)).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP))
+
+
 def test_fraud_scores_follow_the_normal_law(spark, tiny):
     reports, model = fraud.scored(spark, tiny)
     got = {r.report_id: r for r in scoring.fraud_scores(reports, model).collect()}
@@ -49,9 +56,10 @@ def test_fraud_scores_follow_the_normal_law(spark, tiny):
         lower = nd.cdf((v - mean) / sd)
         half = 0.05 * abs(v)
         band = 0.0 if v == 0 else nd.cdf((v + half - mean) / sd) - nd.cdf((v - half - mean) / sd)
-        assert abs(out.fraud_lower_prob - lower) <= 0.0006
-        assert abs(out.fraud_upper_prob - (1 - lower)) <= 0.0006
-        assert abs(out.fraud_prob - band) <= 0.0006
+        upper = nd.cdf((mean - v) / sd)
+        assert out.fraud_lower_prob == half_up(lower)
+        assert out.fraud_upper_prob == half_up(upper)
+        assert out.fraud_prob == half_up(band)
         checked += 1
     assert checked > 100
 
@@ -71,3 +79,17 @@ def test_largest_gaps_keep_the_top_tenth(spark, tiny):
     cut = np.quantile(gaps, 0.9)
     got = fraud.largest_gaps(spark, tiny)
     assert got.count() == int((gaps >= cut - 1e-9 * abs(cut)).sum())
+
+
+def test_model_fit_matches_least_squares(spark, tiny):
+    _, complete = fraud.scoring_base(spark, tiny)
+    m = fraud.fit_model(complete)
+    rows = complete.select(*m.evidence, m.target).collect()
+    x = np.array([[1.0, r[0], r[1]] for r in rows])
+    y = np.array([r[2] for r in rows])
+    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+    rss = float(((y - x @ beta) ** 2).sum())
+    assert np.allclose([m.intercept, *m.slopes], beta, rtol=1e-9, atol=1e-9)
+    assert m.s2 == pytest.approx(rss / (len(y) - 3), rel=1e-9)
+    assert m.means == pytest.approx(list(x[:, 1:].mean(axis=0)), rel=1e-12)
+    assert m.sds == pytest.approx(list(x[:, 1:].std(axis=0, ddof=1)), rel=1e-9)
