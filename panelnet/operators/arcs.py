@@ -166,14 +166,16 @@ def constraints(
     corr_threshold: float = 0.4,
     forbid_within_layer: bool = True,
     known: DataFrame | None = None,
+    fix_to_whitelist: bool = False,
 ) -> DataFrame:
     """``(kind, src, dst)`` with kind ``required`` or ``forbidden``.
 
     Required: the known structure (or else the time-ordered candidates) whose ends
     correlate above the cut, minus the blacklist and, if asked, within-layer arcs,
     plus the whitelist.  Forbidden: backward arcs, within-layer arcs without loops
-    if asked, arcs into statics and the blacklist.  A required arc is never also
-    forbidden.
+    if asked, arcs into statics and the blacklist -- or, with ``fix_to_whitelist``,
+    every arc but the whitelisted ones, which fixes the graph to the whitelist.  A
+    required arc is never also forbidden, and no loop is listed.
     """
     black, white = arc_list(valid, BLACKLIST), arc_list(valid, WHITELIST)
     base = known if known is not None else candidate_arcs(n)
@@ -182,9 +184,12 @@ def constraints(
     if forbid_within_layer:
         required = required.join(F.broadcast(within), ARC_COLUMNS, "left_anti")
     required = required.join(F.broadcast(black), ARC_COLUMNS, "left_anti").unionByName(white).distinct()
-    forbidden = backward_arcs(n).unionByName(into_static_arcs(n)).unionByName(black)
-    if forbid_within_layer:
-        forbidden = forbidden.unionByName(within)
+    if fix_to_whitelist:
+        forbidden = arc_complement(n, white).where(F.col("src") != F.col("dst"))
+    else:
+        forbidden = backward_arcs(n).unionByName(into_static_arcs(n)).unionByName(black)
+        if forbid_within_layer:
+            forbidden = forbidden.unionByName(within)
     forbidden = forbidden.distinct().join(F.broadcast(required), ARC_COLUMNS, "left_anti")
     return required.select(F.lit(REQUIRED).alias("kind"), *ARC_COLUMNS).unionByName(
         forbidden.select(F.lit(FORBIDDEN).alias("kind"), *ARC_COLUMNS)

@@ -56,3 +56,22 @@ def test_arc_counts_of_the_catalog(spark, tiny):
     }
     assert counts == {"candidate": 352, "persistence": 16, "within": 256, "backward": 256,
                       "into_static": 96, "temporal": 512, "nodes": 35}
+
+
+def test_constraint_examples(spark):
+    from panelnet.operators import arcs
+
+    catalog = spark.createDataFrame(
+        [("a", "dynamic"), ("b", "dynamic"), ("s", "static_discrete")], "kpi_code STRING, kpi_role STRING"
+    )
+    n = arcs.nodes(catalog, 2)
+    assert arcs.candidate_arcs(n).count() == 8
+    no_corr = spark.createDataFrame([], "src STRING, dst STRING, abs_corr DOUBLE")
+    no_rules = spark.createDataFrame([], "list_name STRING, src STRING, dst STRING")
+    cons = arcs.constraints(n, no_corr, no_rules, 2)
+    assert cons.where("kind = 'forbidden'").count() == 10 and cons.where("kind = 'required'").count() == 0
+    white = spark.createDataFrame([("whitelist", "a_1", "b_2")], "list_name STRING, src STRING, dst STRING")
+    fixed = arcs.constraints(n, no_corr, white, 2, fix_to_whitelist=True)
+    # Five nodes: 20 ordered pairs without loops, one of them required.
+    assert fixed.where("kind = 'forbidden'").count() == 19
+    assert [tuple(r) for r in fixed.where("kind = 'required'").select("src", "dst").collect()] == [("a_1", "b_2")]
