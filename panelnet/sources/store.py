@@ -157,7 +157,9 @@ class UpsertTable:
             snap = self.spark.read.parquet(f"{self._snapshot_root()}/upto={upto:012d}")
             parts.append(snap.withColumn("_batch", F.lit(upto).cast("long")))
         if batches:
-            new = self.spark.read.parquet(self.root).where(F.col("batch").isin(batches))
+            # Only the folders of batches after the last snapshot are listed and read.
+            paths = [f"{self.root}/batch={b:012d}" for b in batches]
+            new = self.spark.read.option("basePath", self.root).parquet(*paths)
             parts.append(new.withColumnRenamed("batch", "_batch").withColumn("_batch", F.col("_batch").cast("long")))
         if not parts:
             raise FileNotFoundError(f"upsert table {self.root} has no committed batch")
