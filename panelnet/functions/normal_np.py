@@ -83,12 +83,15 @@ def ppf(p):
     return np.where(p <= 0.5, lower, -lower)
 
 
-def lattice(n: int, dims: int) -> np.ndarray:
+def lattice(n: int, dims: int, periodize: bool = True) -> np.ndarray:
     """``n`` points of a rank-1 lattice in ``[0, 1)^dims`` (Richtmyer: multiples of
-    square roots of primes), shifted off the corners."""
+    square roots of primes), shifted off the corners.  With ``periodize`` the
+    baker's (tent) transform ``1 - |2u - 1|`` is applied, which makes a smooth
+    integrand periodic and the lattice rule converge much faster."""
     primes = [2, 3, 5, 7, 11, 13, 17, 19, 23, 29, 31, 37, 41, 43, 47, 53, 59, 61, 67, 71]
     if dims > len(primes):
         raise ValueError("too many dimensions for the lattice")
     i = np.arange(1, n + 1, dtype=float)[:, None]
     alpha = np.sqrt(np.asarray(primes[:dims], dtype=float))[None, :]
-    return np.mod(i * alpha + 0.5 / n, 1.0)
+    u = np.mod(i * alpha + 0.5 / n, 1.0)
+    return 1.0 - np.abs(2.0 * u - 1.0) if periodize else u

@@ -48,11 +48,15 @@ def _evidence_terms(mu_b, cov_bb, lo_b, hi_b, mu_t, cov_tb, var_t, ev_lo, ev_hi,
     weight = np.ones((r_count, n))
     ys = []
     for i in range(k):
-        shift = np.zeros((r_count, n))
-        for j in range(i):
-            shift += chol[i, j] * ys[j]
-        a = (lo_b[:, i][:, None] - mu_b[:, i][:, None] - shift) / chol[i, i]
-        b = (hi_b[:, i][:, None] - mu_b[:, i][:, None] - shift) / chol[i, i]
+        # The first interval's bounds do not depend on the sample: one value per row.
+        a = (lo_b[:, i] - mu_b[:, i])[:, None]
+        b = (hi_b[:, i] - mu_b[:, i])[:, None]
+        if i:
+            shift = chol[i, 0] * ys[0]
+            for j in range(1, i):
+                shift = shift + chol[i, j] * ys[j]
+            a, b = a - shift, b - shift
+        a, b = a / chol[i, i], b / chol[i, i]
         # Work in the lower tail: an interval above the mean is mirrored, so both CDF
         # values stay small and keep their relative accuracy.
         flip = a > 0
@@ -64,7 +68,7 @@ def _evidence_terms(mu_b, cov_bb, lo_b, hi_b, mu_t, cov_tb, var_t, ev_lo, ev_hi,
             z = nn.ppf(np.clip(c_lo + u[None, :, i] * (c_hi - c_lo), 1e-300, 1.0 - 1e-16))
         z = np.where(np.isfinite(z), z, np.where(np.isfinite(hi_z), hi_z, lo_z))
         y = np.where(flip, -z, z)
-        ys.append(y)
+        ys.append(np.broadcast_to(y, (r_count, n)))
     y_all = np.stack(ys, axis=-1)  # (R, N, k)
     w = np.linalg.solve(cov_bb, cov_tb.T)  # (k, T)
     g = chol.T @ w  # (k, T)

@@ -20,10 +20,10 @@ from . import features, fraud, model
 BAND_ALL, BAND_ANY, AT_MOST = "band_all", "band_any", "at_most"
 REL_TOL = 0.05
 CHUNK = 256
-# Lattice sizes: within 0.002 of a 16k-point answer for two evidence intervals, and
-# within about 0.001 for the four of the per-indicator probabilities.
-FRAUD_POINTS = 512
-KPI_POINTS = 2048
+# Lattice sizes: within about 0.001 of a 16k-point answer, both for two evidence
+# intervals and for the four of the per-indicator probabilities.
+FRAUD_POINTS = 256
+KPI_POINTS = 1024
 
 # Events and evidence of the per-indicator probabilities under the known structure.
 KPI_EVENTS = ("kpi_03_2", "kpi_04_2")
