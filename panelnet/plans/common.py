@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import windows as win
+from ..session import new_run_dir
 from ..sources import corrections as corr
 from ..sources import filings
+from ..sources.store import TableStore
 from ..spec import FILINGS_SPEC, PanelSpec
 
 SPEC = FILINGS_SPEC
@@ -39,4 +41,9 @@ def report_windows(spark: SparkSession, data_dir: str, spec: PanelSpec = SPEC) -
 
 
 def complete_windows(spark: SparkSession, data_dir: str, spec: PanelSpec = SPEC) -> DataFrame:
-    return win.complete_windows(corrected_panel(spark, data_dir), spec)
\ No newline at end of file
+    return win.complete_windows(corrected_panel(spark, data_dir), spec)
+
+
+def run_store(spark: SparkSession, job: str) -> TableStore:
+    """A table store in a fresh run folder of ``job``."""
+    return TableStore(spark, new_run_dir(spark, job))

@@ -16,7 +16,6 @@ from ..operators import windows as win
 from ..session import stage
 from ..sources import csv_io
 from . import common, ingest
-from .ingest import _store
 
 SPEC = common.SPEC
 
@@ -60,7 +59,7 @@ def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Min-max scaled training table; writes it with its normalizers and dictionary."""
     base = training_base(spark, data_dir)
     fitted = scaling.as_dict(scaling.fit(base, SPEC.numeric_nodes))
-    store = _store(spark, "training_windows")
+    store = common.run_store(spark, "training_windows")
     store.write("normalizers", scaling.to_frame(spark, fitted))
     store.write("sector_dictionary", sector_dictionary(base))
     store.write("training_windows", scaling.apply(base, fitted, scaling.MIN_MAX))
@@ -101,7 +100,7 @@ def binned_training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete windows labelled with sign labels and quantile bins; writes the breaks."""
     base = training_base(spark, data_dir)
     breaks = binning.fit(base, SPEC.numeric_nodes)
-    store = _store(spark, "binned_training_windows")
+    store = common.run_store(spark, "binned_training_windows")
     store.write("breaks", breaks)
     bins = binning.as_dict(store.read("breaks"))
     return binning.apply(base, bins)
@@ -219,7 +218,7 @@ def binned_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = T.StructType(
         [T.StructField(c, T.IntegerType() if c == "window_start" else T.StringType()) for c in binned.columns]
     )
-    store = _store(spark, "binned_csv_export")
+    store = common.run_store(spark, "binned_csv_export")
     store.write("binned_training_windows", binned, fmt="csv", options=csv_io.WRITE_OPTIONS)
     return csv_io.read(spark, store.read_path("binned_training_windows"), schema)
 

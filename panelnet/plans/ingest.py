@@ -10,20 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import predicates
-from ..session import new_run_dir
 from ..sources import corrections as corr
 from ..sources import filings
-from ..sources.store import TableStore
 from . import common
 
 
-def _store(spark: SparkSession, job: str) -> TableStore:
-    return TableStore(spark, new_run_dir(spark, job))
-
-
 def clean_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated, de-duplicated panel: the latest valid filing per company and year."""
-    store = _store(spark, "clean_filings")
+    store = common.run_store(spark, "clean_filings")
     raw = common.table(spark, data_dir, "tax_filings")
     store.write("quarantined_filings", filings.quarantine(raw))
     store.write("panel", filings.clean(raw).repartition("tax_id", "fiscal_year"))
@@ -37,7 +31,7 @@ def quarantined_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corrected_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean panel with every usable correction applied, plus the rejects."""
-    store = _store(spark, "corrected_panel")
+    store = common.run_store(spark, "corrected_panel")
     panel = common.clean_panel(spark, data_dir)
     raw = common.table(spark, data_dir, "filing_corrections")
     store.write("rejected_corrections", corr.rejected(panel, raw))

@@ -16,15 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import arcs, encoding, gaussian, graphs, scaling, structure
-from ..operators.bootstrap import (
-    NetworkLearner,
-    consensus,
-    directed_only,
-    learn_graphs,
-    replicate_moments,
-    strength_table,
-    threshold_of,
-)
+from ..operators.bootstrap import NetworkLearner, learn_graphs, replicate_moments, threshold_of
 from ..session import new_run_dir
 from ..sources.store import TableStore
 from . import common, features, network

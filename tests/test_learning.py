@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from panelnet.operators import graphs, moments, structure
+from panelnet.operators import bootstrap, graphs, moments, structure
 from panelnet.plans import learning
 
 NAMES = ["x1", "x2", "x3", "x4", "x5"]
@@ -62,8 +62,8 @@ def test_moments_do_not_depend_on_partitioning(spark):
     x = planted(n=600)
     rows = [(f"r{i}", *map(float, v)) for i, v in enumerate(x)]
     df = spark.createDataFrame(rows, "report_id STRING, " + ", ".join(f"{n} DOUBLE" for n in NAMES))
-    a = learning.replicate_moments(df.repartition(1), NAMES, 3).orderBy("replicate").collect()
-    b = learning.replicate_moments(df.repartition(7), NAMES, 3).orderBy("replicate").collect()
+    a = bootstrap.replicate_moments(df.repartition(1), NAMES, 3).orderBy("replicate").collect()
+    b = bootstrap.replicate_moments(df.repartition(7), NAMES, 3).orderBy("replicate").collect()
     for ra, rb in zip(a, b):
         assert ra.n == rb.n and np.allclose(ra.m2, rb.m2) and np.allclose(ra.mean, rb.mean)
     assert np.allclose(np.asarray(a[0].m2).reshape(5, 5), m2_of(x))
@@ -75,8 +75,8 @@ def test_bootstrap_graphs_do_not_depend_on_partitioning(spark):
     df = spark.createDataFrame(rows, "report_id STRING, " + ", ".join(f"{n} DOUBLE" for n in NAMES))
     runs = []
     for parts in (1, 5):
-        mom = learning.replicate_moments(df.repartition(parts), NAMES, 4)
-        g = learning.learn_graphs(mom, NAMES, [], [], "tabu", 4)
+        mom = bootstrap.replicate_moments(df.repartition(parts), NAMES, 4)
+        g = bootstrap.learn_graphs(mom, NAMES, [], [], "tabu", 4)
         runs.append(sorted(tuple(r) for r in g.collect()))
     assert runs[0] == runs[1]
 
@@ -84,17 +84,17 @@ def test_bootstrap_graphs_do_not_depend_on_partitioning(spark):
 def test_threshold_example(spark):
     s = spark.createDataFrame([("a", str(i), float(v), 1.0) for i, v in enumerate([0, 0, .1, .2, .9, 1, 1, 1])],
                               "src STRING, dst STRING, strength DOUBLE, direction DOUBLE")
-    assert learning.threshold_of(s).first().threshold == pytest.approx(0.2)
+    assert bootstrap.threshold_of(s).first().threshold == pytest.approx(0.2)
 
 
 def test_consensus_skips_cycles_and_ties(spark):
     rows = [("a", "b", 1.0, 1.0), ("b", "c", 0.9, 1.0), ("c", "a", 0.8, 1.0), ("c", "d", 0.7, 0.5),
             ("d", "c", 0.7, 0.5), ("d", "e", 0.1, 1.0)]
     s = spark.createDataFrame(rows, "src STRING, dst STRING, strength DOUBLE, direction DOUBLE")
-    avg = learning.consensus(spark, s, 0.2)
+    avg = bootstrap.consensus(spark, s, 0.2)
     got = sorted((r.src, r.dst) for r in avg.collect())
     assert got == [("a", "b"), ("b", "c"), ("c", "d")]
-    assert sorted((r.src, r.dst) for r in learning.directed_only(avg).collect()) == [("a", "b"), ("b", "c")]
+    assert sorted((r.src, r.dst) for r in bootstrap.directed_only(avg).collect()) == [("a", "b"), ("b", "c")]
 
 
 def test_graph_size_examples(spark):
