@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from ..session import stage
 from ..sources.store import TableStore
-from ..spec import PanelSpec
+from ..spec import PanelSpec, cast_roles
 from . import binning, encoding, scaling
 from . import windows as win
 
@@ -39,11 +39,11 @@ class FittedPanel:
 
     def training(self, panel: DataFrame) -> DataFrame:
         """Complete windows of ``panel``, scaled or binned with the fitted state."""
-        return self._apply(win.complete_windows(panel, self.spec))
+        return self._apply(win.complete_windows(cast_roles(panel, self.spec), self.spec))
 
     def scoring(self, panel: DataFrame) -> DataFrame:
         """Every report of ``panel``, gaps kept, scaled or binned with the fitted state."""
-        return self._apply(win.report_windows(panel, self.spec))
+        return self._apply(win.report_windows(cast_roles(panel, self.spec), self.spec))
 
     def encoded(self, windows: DataFrame) -> DataFrame:
         """Categories replaced by their dictionary codes; unseen levels become null."""
@@ -73,7 +73,7 @@ class PanelPreprocessor:
 
     def fit(self, panel: DataFrame) -> FittedPanel:
         """Fit scaling, dictionaries and bins on the complete windows of ``panel``."""
-        complete = stage(win.complete_windows(panel, self.spec), "complete_windows")
+        complete = stage(win.complete_windows(cast_roles(panel, self.spec), self.spec), "complete_windows")
         normalizers = scaling.as_dict(scaling.fit(complete, self.spec.numeric_nodes))
         dictionaries: dict[str, dict[str, int]] = {}
         for column in self.spec.static_discrete:

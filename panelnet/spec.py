@@ -97,3 +97,22 @@ def null_if_missing(c, sentinels=MISSING_SENTINELS):
     """NaN and the missing-value sentinels become NULL; everything else passes."""
     col = F.col(c) if isinstance(c, str) else c
     return F.when(F.isnan(col) | col.isin(*sentinels), F.lit(None).cast("double")).otherwise(col)
+
+
+def cast_roles(df, spec: PanelSpec):
+    """Cast a panel to its roles' types: dynamic and static continuous columns to
+    double (text that is not a number becomes null), static discrete columns to
+    text, the period to int.  Other columns pass unchanged."""
+    continuous = set(spec.dynamic) | set(spec.static_continuous)
+    discrete = set(spec.static_discrete)
+
+    def typed(c):
+        if c in continuous:
+            return F.col(c).try_cast("double").alias(c)
+        if c in discrete:
+            return F.col(c).cast("string").alias(c)
+        if c == spec.period:
+            return F.col(c).try_cast("int").alias(c)
+        return F.col(c)
+
+    return df.select(*[typed(c) for c in df.columns])

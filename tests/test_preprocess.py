@@ -53,3 +53,13 @@ def test_matches_the_filing_training_table(spark, tiny):
     got = fitted.training(panel_df)
     want = features.training_windows(spark, tiny)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_cast_roles_turns_bad_numbers_into_nulls(spark):
+    from panelnet.spec import cast_roles
+
+    raw = spark.createDataFrame([("a", "2017", "1.5", "10", 7), ("b", "2018", "N/A", "x", 8)],
+                                "e STRING, year STRING, x STRING, age STRING, sector INT")
+    typed = cast_roles(raw, SPEC)
+    assert [f.dataType.simpleString() for f in typed.schema.fields] == ["string", "int", "double", "double", "string"]
+    assert [tuple(r) for r in typed.collect()] == [("a", 2017, 1.5, 10.0, "7"), ("b", 2018, None, None, "8")]
