@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import arcs, encoding, gaussian, graphs, scaling, structure
-from ..operators.bootstrap import NetworkLearner, learn_graphs, replicate_moments, threshold_of
+from ..operators.bootstrap import NetworkLearner, directed_only, learn_graphs, replicate_moments, threshold_of
 from ..session import new_run_dir
 from ..sources.store import TableStore
 from . import common, features, network
@@ -88,6 +88,44 @@ class Bootstrap:
         return self.learned.fits()
 
 
+class StoredModel:
+    """A model written by ``train_network``, read back instead of trained again.
+
+    It offers what scoring and summaries use: the fitted parameters, the scaling,
+    the learned nodes, the strength table, threshold and averaged arcs.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, model_dir: str):
+        store = TableStore(spark, model_dir)
+        self.spark, self._data_dir = spark, data_dir
+        self._fits = gaussian.fits_from_rows([tuple(r) for r in store.read("parameters").collect()])
+        self.nodes = sorted(self._fits)
+        self.fitted = scaling.as_dict(store.read("normalizers"))
+        self.strengths = store.read("arc_strength")
+        self.threshold = float(store.read("strength_threshold").first().threshold)
+        self.averaged = store.read("averaged_arcs")
+        self.directed = directed_only(self.averaged)
+
+    def fits(self) -> dict[str, gaussian.NodeFit]:
+        return self._fits
+
+    @property
+    def data(self) -> DataFrame:
+        return learning_data(self.spark, self._data_dir)[0]
+
+
+MODEL_DIR_SETTING = "panelnet.model.dir"
+
+
+def trained(spark: SparkSession, data_dir: str):
+    """The model stored in the folder the session names in ``panelnet.model.dir``
+    (written by ``train_network``), or else a model trained now."""
+    model_dir = spark.conf.get(MODEL_DIR_SETTING, None)
+    if model_dir and TableStore(spark, model_dir).has("parameters"):
+        return StoredModel(spark, data_dir, model_dir)
+    return Bootstrap(spark, data_dir)
+
+
 def single_graph(spark: SparkSession, data_dir: str, algorithm: str) -> DataFrame:
     """One structure learned on the training windows themselves (no resampling)."""
     base = features.training_base(spark, data_dir)
@@ -124,22 +162,22 @@ def learn_inter_iamb(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arc_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bootstrapped strength and direction of every ordered pair of nodes."""
-    return Bootstrap(spark, data_dir).strengths
+    return trained(spark, data_dir).strengths
 
 
 def strength_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The significance cut-off of the bootstrapped strengths."""
-    return threshold_of(Bootstrap(spark, data_dir).strengths)
+    return threshold_of(trained(spark, data_dir).strengths)
 
 
 def consensus_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The averaged, acyclic network of significant arcs."""
-    return Bootstrap(spark, data_dir).averaged
+    return trained(spark, data_dir).averaged
 
 
 def directed_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Averaged arcs whose direction the bootstrap decided."""
-    return Bootstrap(spark, data_dir).directed.select("src", "dst")
+    return trained(spark, data_dir).directed.select("src", "dst")
 
 
 def write_model(boot: Bootstrap, store: TableStore) -> None:
@@ -187,14 +225,14 @@ def strength_frame(boot: Bootstrap, node_table: DataFrame, target: str = TARGET_
 
 def strength_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and mean strengths of the directed arcs, overall and around the target."""
-    boot = Bootstrap(spark, data_dir)
+    boot = trained(spark, data_dir)
     return strength_frame(boot, network.node_table(spark, data_dir))
 
 
 def model_summary(spark: SparkSession, data_dir: str, target: str = TARGET_NODE) -> DataFrame:
     """Key figures of a trained model: residuals, arcs, strengths, blanket and
     neighbour sizes, and the strength threshold, in one row."""
-    boot = Bootstrap(spark, data_dir)
+    boot = trained(spark, data_dir)
     fits = boot.fits()
     data = boot.data
     f = fits[target]

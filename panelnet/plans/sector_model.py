@@ -106,7 +106,7 @@ def profile_rows(joint: gaussian.JointNormal, fitted, rows: pd.DataFrame) -> pd.
 def sector_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's model-based distribution of every later-year indicator, given the
     sector code band, as quantiles in the indicator's own units."""
-    boot = learning.Bootstrap(spark, data_dir)
+    boot = learning.trained(spark, data_dir)
     joint = gaussian.joint(boot.fits())
     fitted = boot.fitted
     targets = [n for n in SPEC.last_layer_nodes if n in boot.nodes]
@@ -162,7 +162,7 @@ def sector_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability, under the learned network and given the report's sector band, that
     any of its anomalous indicators lies in its enclosing peer range; 1 when none is
     anomalous.  Reports whose sector the network does not know get no row."""
-    boot = learning.Bootstrap(spark, data_dir)
+    boot = learning.trained(spark, data_dir)
     joint = gaussian.joint(boot.fits())
     fitted = boot.fitted
     nodes = [n for n in sector.NODES if n in boot.nodes]

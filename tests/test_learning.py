@@ -114,3 +114,25 @@ def test_learned_graphs_obey_the_constraints(spark, tiny):
         assert set(required) <= set(arcs) and not (set(forbidden) & set(arcs))
         scores[algorithm] = structure.graph_score(m.n, m.m2, nodes, arcs)
     assert scores["tabu"] >= scores["hc"] - 1e-6
+
+
+def test_stored_model_is_used_instead_of_training_again(spark, tiny):
+    import tempfile
+
+    from panelnet.plans import network
+    from panelnet.sources.store import TableStore
+
+    boot = learning.Bootstrap(spark, tiny, replicates=5)
+    folder = tempfile.mkdtemp(prefix="model-")
+    learning.write_model(boot, TableStore(spark, folder))
+    spark.conf.set(learning.MODEL_DIR_SETTING, folder)
+    try:
+        stored = learning.trained(spark, tiny)
+        assert isinstance(stored, learning.StoredModel)
+        assert stored.threshold == boot.threshold
+        live = learning.strength_frame(boot, network.node_table(spark, tiny)).first()
+        assert learning.strength_summary(spark, tiny).first() == live
+        a, b = learning.gaussian.joint(stored.fits()), learning.gaussian.joint(boot.fits())
+        assert a.nodes == b.nodes and np.allclose(a.cov, b.cov, rtol=1e-12)
+    finally:
+        spark.conf.unset(learning.MODEL_DIR_SETTING)
