@@ -93,3 +93,18 @@ def test_model_fit_matches_least_squares(spark, tiny):
     assert m.s2 == pytest.approx(rss / (len(y) - 3), rel=1e-9)
     assert m.means == pytest.approx(list(x[:, 1:].mean(axis=0)), rel=1e-12)
     assert m.sds == pytest.approx(list(x[:, 1:].std(axis=0, ddof=1)), rel=1e-9)
+
+
+def test_known_structure_fit_matches_least_squares(spark, tiny):
+    from panelnet.plans import features, model
+
+    complete = features.training_base(spark, tiny)
+    fits, known, n = model.fit_known(spark, tiny, complete)
+    rows = complete.select(*model.SPEC.dynamic_nodes).collect()
+    data = {c: np.array([r[c] for r in rows]) for c in model.SPEC.dynamic_nodes}
+    for node, f in fits.items():
+        x = np.column_stack([np.ones(len(rows))] + [data[p] for p in f.parents])
+        beta, *_ = np.linalg.lstsq(x, data[node], rcond=None)
+        rss = float(((data[node] - x @ beta) ** 2).sum())
+        assert np.allclose([f.intercept, *f.slopes], beta, rtol=1e-7, atol=1e-7 * abs(beta).max()), node
+        assert f.sigma == pytest.approx((rss / (len(rows) - len(f.parents) - 1)) ** 0.5, rel=1e-7), node
