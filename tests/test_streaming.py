@@ -65,3 +65,32 @@ def test_stream_scores_match_batch_scores(spark, tiny):
     got = streams.stream_fraud_scoring(spark, tiny)
     want = fraud.fraud_scores(spark, tiny)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_scoring_survives_a_restart(spark, tiny):
+    from panelnet.plans import features
+
+    work = tempfile.mkdtemp(prefix="stream-score-")
+    f_in, c_in, out = f"{work}/filings", f"{work}/corrections", f"{work}/out"
+    raw_f = spark.read.parquet(os.path.join(tiny, "tax_filings.parquet"))
+    raw_c = spark.read.parquet(os.path.join(tiny, "filing_corrections.parquet"))
+    _, complete = features.scoring_base(spark, tiny)
+    model = fraud.fit_model(complete)
+    land(raw_f.where("fiscal_year % 2 = 0"), f_in, 2)
+    land(raw_c, c_in, 2)
+
+    def run():
+        f = sp.read_stream(spark, f_in, filings.RAW_FILINGS_SCHEMA, files_per_batch=1)
+        c = sp.read_stream(spark, c_in, corr.RAW_CORRECTIONS_SCHEMA, files_per_batch=1)
+        upsert, quarantine, scores = sp.start_scoring(spark, f, c, model, out)
+        upsert.awaitTermination()
+        quarantine.awaitTermination()
+        return scores
+
+    run()
+    land(raw_f.where("fiscal_year % 2 != 0"), f_in, 2)
+    scores = run()
+    got = scores.read()
+    want = fraud.fraud_scores(spark, tiny)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
