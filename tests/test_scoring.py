@@ -108,3 +108,33 @@ def test_known_structure_fit_matches_least_squares(spark, tiny):
         rss = float(((data[node] - x @ beta) ** 2).sum())
         assert np.allclose([f.intercept, *f.slopes], beta, rtol=1e-7, atol=1e-7 * abs(beta).max()), node
         assert f.sigma == pytest.approx((rss / (len(rows) - len(f.parents) - 1)) ** 0.5, rel=1e-7), node
+
+
+def test_year_ahead_scores_follow_the_conditional_law(spark, tiny):
+    from statistics import NormalDist as ND
+
+    from panelnet.operators import gaussian
+    from panelnet.plans import features, model, year_ahead
+
+    reports, complete = features.scoring_base(spark, tiny)
+    fits, _, _ = model.fit_known(spark, tiny, complete)
+    joint = gaussian.joint(fits)
+    got = {(r.report_id, r.node): r for r in year_ahead.year_ahead_scores(spark, tiny).collect()}
+    assert len(got) == reports.count() * 16
+    sample = reports.select("report_id", *year_ahead.EVIDENCE, *year_ahead.TARGETS).limit(40).collect()
+    zs = [ND().inv_cdf(p) for p in year_ahead.PROFILE_PROBS]
+    for r in sample:
+        present = [e for e in year_ahead.EVIDENCE if r[e] is not None]
+        for t in ("kpi_03_2", "kpi_10_2"):
+            a, b, var = joint.condition(t, present)
+            mean = a + float(np.dot(b, [r[e] for e in present])) if present else a
+            out = got[(r.report_id, t)]
+            assert out.mean == pytest.approx(mean, rel=1e-9, abs=1e-6)
+            assert out.sd == pytest.approx(var ** 0.5, rel=1e-9)
+            v = r[t]
+            if v is None:
+                assert out.score == -1
+            else:
+                q = [mean + var ** 0.5 * z for z in zs]
+                want = next((s for s, qi in zip((5, 50, 50, 5), q[1:]) if v <= qi), 0)
+                assert out.score == want
