@@ -167,13 +167,17 @@ def label_codes(binned: DataFrame, nodes: list[str]) -> DataFrame:
     return encoding.encode(binned, encoding.collect(dictionary))
 
 
+def binned_codes(base: DataFrame) -> DataFrame:
+    """Complete windows binned, each node's labels coded by dense rank of their text,
+    the sector by its dictionary: the discrete training table."""
+    coded = label_codes(binning.apply(base, fitted_bins(base)), SPEC.numeric_nodes)
+    return encoding.encode(coded, encoding.collect(sector_dictionary(base)))
+
+
 def binned_abs_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absolute correlation of every node pair over the binned training windows:
     labels coded by dense rank of their text per node, the sector by its dictionary."""
-    base = training_base(spark, data_dir)
-    coded = label_codes(binning.apply(base, fitted_bins(base)), SPEC.numeric_nodes)
-    coded = encoding.encode(coded, encoding.collect(sector_dictionary(base)))
-    m = moments.compute(coded, SPEC.nodes)[0]
+    m = moments.compute(binned_codes(training_base(spark, data_dir)), SPEC.nodes)[0]
     return stats.correlation_frame(spark, m)
 
 

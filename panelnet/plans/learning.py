@@ -12,12 +12,14 @@ from __future__ import annotations
 import time
 from datetime import datetime, timezone
 
+import numpy as np
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import arcs, encoding, gaussian, graphs, scaling, structure
+from ..operators import arcs, encoding, gaussian, graphs, moments, scaling, stats, structure
 from ..operators.bootstrap import NetworkLearner, directed_only, learn_graphs, replicate_moments, threshold_of
-from ..session import new_run_dir
+from ..session import new_run_dir, stage
 from ..sources.store import TableStore
 from . import common, features, network
 
@@ -135,6 +137,20 @@ def single_graph(spark: SparkSession, data_dir: str, algorithm: str) -> DataFram
     return learn_graphs(mom, nodes, required, forbidden, algorithm, 0).select("src", "dst")
 
 
+def learn_tabu_binned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tabu search on the discretised training windows (label codes), within the arc
+    constraints derived from the same codes: the discrete training mode.  One
+    moments pass serves both the correlation cut and the search."""
+    coded = features.binned_codes(features.training_base(spark, data_dir))
+    mom = stage(replicate_moments(coded, SPEC.nodes, 0), "binned_moments")
+    row = mom.first()
+    p = len(SPEC.nodes)
+    m = moments.Moments(list(SPEC.nodes), float(row.n), np.asarray(row.mean), np.asarray(row.m2).reshape(p, p))
+    correlations = stats.correlation_frame(spark, m)
+    required, forbidden = arcs.constraint_lists(network.constraints_from(spark, data_dir, correlations))
+    return learn_graphs(mom, SPEC.nodes, required, forbidden, structure.TABU, 0).select("src", "dst")
+
+
 def learn_hill_climb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Greedy hill climbing on the Gaussian BIC within the arc constraints."""
     return single_graph(spark, data_dir, structure.HC)

@@ -136,3 +136,22 @@ def test_stored_model_is_used_instead_of_training_again(spark, tiny):
         assert a.nodes == b.nodes and np.allclose(a.cov, b.cov, rtol=1e-12)
     finally:
         spark.conf.unset(learning.MODEL_DIR_SETTING)
+
+
+def test_binned_learning_obeys_its_constraints(spark, tiny):
+    from panelnet.plans import features, network
+    from panelnet.operators import arcs
+
+    got = {tuple(r) for r in learning.learn_tabu_binned(spark, tiny).collect()}
+    required, forbidden = arcs.constraint_lists(network.arc_constraints_binned(spark, tiny))
+    assert set(required) <= got and not (set(forbidden) & got)
+    assert acyclic_names(got)
+
+
+def acyclic_names(arcs_set):
+    names = sorted({n for a in arcs_set for n in a})
+    idx = {n: i for i, n in enumerate(names)}
+    adj = np.zeros((len(names), len(names)), bool)
+    for s, d in arcs_set:
+        adj[idx[s], idx[d]] = True
+    return structure.is_acyclic(adj)
