@@ -28,15 +28,14 @@ def fit_levels(df: DataFrame, column: str) -> DataFrame:
 
 
 def fit_dense_codes(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Dense rank of each column's values in their natural order, per column."""
-    parts = [
-        df.select(F.lit(c).alias("node"), F.col(c).alias("value")).where(F.col("value").isNotNull()).distinct()
-        for c in columns
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.select(
+    """Dense rank of each column's values in their natural order, per column.
+
+    One scan: every row is exploded into ``(node, value)`` pairs, which are made
+    distinct (combining map-side) before the small per-column ranking.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("node"), F.col(c).alias("value")) for c in columns]))
+    distinct = df.select(pairs.alias("p")).select("p.node", "p.value").where(F.col("value").isNotNull()).distinct()
+    return distinct.select(
         "node",
         F.col("value").cast("string").alias("level"),
         F.dense_rank().over(Window.partitionBy("node").orderBy("value")).cast("int").alias("code"),
