@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import stage
+from ..session import ship_package, stage
 from . import arcs, gaussian, moments, structure
 
 SEED = 20_170_101
@@ -29,6 +29,7 @@ STRENGTH_SCHEMA = "src STRING, dst STRING, strength DOUBLE, direction DOUBLE"
 
 def replicate_moments(df: DataFrame, nodes: list[str], replicates: int, seed: int = SEED) -> DataFrame:
     """``(replicate, n, mean, m2)`` for the data (replicate 0) and each bootstrap replicate."""
+    ship_package(df.sparkSession)
     part = moments.partials(df, nodes, replicates, seed, id_col="report_id" if replicates else None)
     fan_in = 64
     bucketed = part.withColumn("_b", F.spark_partition_id() % F.lit(fan_in))
@@ -65,6 +66,7 @@ def learn_graphs(mom: DataFrame, nodes: list[str], required, forbidden, algorith
                 rows.append((int(r.replicate), s, d))
         return pd.DataFrame(rows, columns=["replicate", "src", "dst"])
 
+    ship_package(mom.sparkSession)
     spread = mom.repartition(replicates + 1, "replicate")
     return spread.groupBy("replicate").applyInPandas(search, GRAPH_SCHEMA)
 

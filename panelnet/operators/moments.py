@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ship_package
+
 PARTIAL_SCHEMA = "replicate INT, n DOUBLE, mean ARRAY<DOUBLE>, m2 ARRAY<DOUBLE>"
 
 # Cumulative Poisson(1) probabilities P(K <= k), k = 0..11 (e^-1 * sum 1/j!).
@@ -84,6 +86,7 @@ def partials(df: DataFrame, columns: list[str], replicates: int = 0, seed: int =
     With ``replicates > 0`` rows are also reweighted for replicates 1..R, keyed
     by ``id_col`` (required then) and ``seed``.
     """
+    ship_package(df.sparkSession)
     p = len(columns)
     cols = [F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(columns)]
     if replicates:
@@ -131,6 +134,7 @@ def merged(partial: DataFrame) -> DataFrame:
             columns=["replicate", "n", "mean", "m2"],
         )
 
+    ship_package(partial.sparkSession)
     return partial.groupBy("replicate").applyInPandas(merge_group, PARTIAL_SCHEMA)
 
 

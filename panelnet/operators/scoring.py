@@ -94,31 +94,43 @@ def any_evidence(model: RegressionModel) -> Column:
     return cond
 
 
-def _interval_prob(lo: Column, hi: Column, mu: Column, sd: Column) -> Column:
-    return normal.cdf((hi - mu) / sd) - normal.cdf((lo - mu) / sd)
+PROBABILITY_COLUMNS = ("fraud_prob", "fraud_upper_prob", "fraud_lower_prob")
 
 
-def fraud_columns(model: RegressionModel, rel_tol: float = 0.05, digits: int = 3) -> dict[str, Column]:
-    """Band, upper-tail and lower-tail probability of the report's target value, each
-    rounded; -1 when the value is missing. The band is empty (0) for a zero value."""
+def with_fraud_probabilities(df: DataFrame, model: RegressionModel, keep, rel_tol: float = 0.05, digits: int = 3) -> DataFrame:
+    """``keep`` columns of ``df`` plus the band, upper-tail and lower-tail probability
+    of the report's target value, each rounded; -1 when the value is missing.  The
+    band is empty (0) for a zero value.
+
+    Built in three projections -- the normal law of each report, the standardised
+    bounds, then the normal tail of each -- so that every stage compiles to a small
+    generated method; Catalyst keeps a computed column that a later stage uses
+    several times instead of inlining it.
+    """
+    keep = list(keep)
     v = F.col(model.target)
-    mu = conditional_mean(model)
-    sd = F.sqrt(conditional_var(model))
-    half = F.lit(rel_tol) * F.abs(v)
-    band = F.when(v == 0, F.lit(0.0)).otherwise(_interval_prob(v - half, v + half, mu, sd))
-    upper = normal.upper_tail((v - mu) / sd)
-    lower = normal.cdf((v - mu) / sd)
+    law = df.select(*keep, v.alias("_v"), conditional_mean(model).alias("_mu"),
+                    F.sqrt(conditional_var(model)).alias("_sd"))
+    half = F.lit(rel_tol) * F.abs(F.col("_v"))
+    bounds = law.select(
+        *keep, "_v",
+        ((F.col("_v") - half - F.col("_mu")) / F.col("_sd")).alias("_z_lo"),
+        ((F.col("_v") + half - F.col("_mu")) / F.col("_sd")).alias("_z_hi"),
+        ((F.col("_v") - F.col("_mu")) / F.col("_sd")).alias("_z"),
+    )
+    band = F.when(F.col("_v") == 0, F.lit(0.0)).otherwise(normal.cdf(F.col("_z_hi")) - normal.cdf(F.col("_z_lo")))
+    upper = normal.upper_tail(F.col("_z"))
+    lower = normal.cdf(F.col("_z"))
 
     def out(x):
-        return F.when(v.isNull(), F.lit(float(MISSING))).otherwise(F.round(x, digits))
+        return F.when(F.col("_v").isNull(), F.lit(float(MISSING))).otherwise(F.round(x, digits))
 
-    return {"fraud_prob": out(band), "fraud_upper_prob": out(upper), "fraud_lower_prob": out(lower)}
+    return bounds.select(*keep, *[out(x).alias(n) for n, x in zip(PROBABILITY_COLUMNS, (band, upper, lower))])
 
 
 def fraud_scores(reports: DataFrame, model: RegressionModel, rel_tol: float = 0.05, digits: int = 3) -> DataFrame:
     """``(report_id, fraud_prob, fraud_upper_prob, fraud_lower_prob)`` of every report."""
-    cols = fraud_columns(model, rel_tol, digits)
-    return reports.select("report_id", *[c.alias(n) for n, c in cols.items()])
+    return with_fraud_probabilities(reports, model, ["report_id"], rel_tol, digits)
 
 
 def expected_values(reports: DataFrame, model: RegressionModel, id_col: str = "report_id") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import reports as rep
 from ..operators import scoring
 from ..operators import windows as win
-from ..session import new_run_dir
+from ..session import new_run_dir, stage
 from ..sources import corrections as corr
 from ..sources import filings
 from ..sources.store import TableStore
@@ -70,15 +70,20 @@ def rank_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suspect_frame(reports: DataFrame, model: scoring.RegressionModel, cutoff: float = SUSPECT_CUTOFF) -> DataFrame:
-    """Suspect reports with reported and expected tax: one projection and filter."""
+    """Suspect reports with reported and expected tax."""
     t = model.target
-    probs = scoring.fraud_columns(model)
-    out = reports.select(
-        "report_id", "tax_id", "window_start",
-        probs["fraud_prob"].alias("fraud_prob"), probs["fraud_lower_prob"].alias("fraud_lower_prob"),
-        F.col(t).alias(f"{t}_actual"), scoring.conditional_mean(model).alias(f"{t}_mean"),
+    base = reports.select("report_id", "tax_id", "window_start", *model.evidence, t)
+    scored = scoring.with_fraud_probabilities(
+        base.withColumn(f"{t}_mean", scoring.conditional_mean(model)), model,
+        ["report_id", "tax_id", "window_start", t, f"{t}_mean"],
     )
-    return out.where((F.col("fraud_prob") != -1) & (F.col("fraud_prob") <= cutoff))
+    out = scored.select(
+        "report_id", "tax_id", "window_start", "fraud_prob", "fraud_lower_prob",
+        F.col(t).alias(f"{t}_actual"), f"{t}_mean",
+    )
+    # Staged before filtering: a filter on the probability would otherwise be pushed
+    # below the projection with the whole normal-tail expression inlined into it.
+    return stage(out, "scored_reports").where((F.col("fraud_prob") != -1) & (F.col("fraud_prob") <= cutoff))
 
 
 def suspect_list(spark: SparkSession, data_dir: str) -> DataFrame:

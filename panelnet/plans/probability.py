@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import gaussian, regions, scoring
+from ..session import ship_package
 from . import features, fraud, model
 
 BAND_ALL, BAND_ANY, AT_MOST = "band_all", "band_any", "at_most"
@@ -61,12 +62,14 @@ def event_bounds(v: np.ndarray):
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` split over at least as many partitions as the cluster has task slots.
+    """``df`` split over at least as many partitions as the cluster has task slots,
+    ready for Python tasks (the package is shipped to the workers).
 
     Numeric work per report dominates these jobs, so a small staged table that
     arrives as one or two files is spread out first; a table that already has
     enough partitions is left as it is, with no shuffle.
     """
+    ship_package(df.sparkSession)
     slots = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
 

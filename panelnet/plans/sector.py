@@ -105,12 +105,13 @@ def enclosing_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_frame(peered: DataFrame, model: scoring.RegressionModel) -> DataFrame:
     names = anomalous_names()
-    return peered.select(
-        "report_id",
+    summary = peered.select(
+        "report_id", *model.evidence, model.target,
         total_score().alias("kpi_score"),
-        scoring.fraud_columns(model)["fraud_prob"].alias("prob_score"),
         F.when(F.size(names) == 0, F.lit("-")).otherwise(F.array_join(names, ",")).alias("anomalous_kpis"),
     )
+    scored = scoring.with_fraud_probabilities(summary, model, ["report_id", "kpi_score", "anomalous_kpis"])
+    return scored.select("report_id", "kpi_score", F.col("fraud_prob").alias("prob_score"), "anomalous_kpis")
 
 
 def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,11 @@ cluster is shared storage as well.
 
 from __future__ import annotations
 
+import os
+import tempfile
 import time
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,3 +58,30 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; runs never share or reuse folders."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{output_root(spark)}/{job}/run={stamp}-{uuid.uuid4().hex[:10]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of ``spark``'s application.
+
+    Jobs that run Python in tasks (Arrow-batched moments, searches, integrations)
+    call this first.  The package's modules are zipped once per application on
+    the driver and added with ``addPyFile``, which is how Spark ships code to
+    every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    path = os.path.join(tempfile.mkdtemp(prefix="panelnet-pyfiles-"), "panelnet.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(path)
+    _SHIPPED.add(app)
