@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelnet.llm.token_files import slices
-from panelnet.llm.tokens import TextEncoder, default_tokenizer
+from panelnet.llm.tokens import default_tokenizer, encoder
 from panelnet.session import ship_package, stage
 
 #: Bins that one call of best fit sees.
@@ -43,11 +43,11 @@ def token_pieces(docs: DataFrame, capacity: int = 1024, tokenizer: str | None =
     path = tokenizer or default_tokenizer()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(path), end_id.to_bytes(4, "little")
+        known, end = encoder(path), end_id.to_bytes(4, "little")
         for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = encoder.encode(text) + end
+                ids = known.encode(text) + end
                 n = len(ids) // 4
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
                 rows += [(doc_id, k, a, b - a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelnet.llm.tokens import TextEncoder, default_tokenizer
+from panelnet.llm.tokens import default_tokenizer, encoder
 from panelnet.session import new_run_dir, ship_package
 
 #: Rows that a task turns into lists at once.
@@ -43,10 +43,10 @@ def token_lists(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, before = TextEncoder(tokenizer), end_id.to_bytes(4, "little"), 0
+        known, end, before = encoder(tokenizer), end_id.to_bytes(4, "little"), 0
         part = TaskContext.get().partitionId()
         for batch in slices(batches):
-            ids = [encoder.encode(text) + end for text in batch.column("text").to_pylist()]
+            ids = [known.encode(text) + end for text in batch.column("text").to_pylist()]
             ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
             values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
             yield pa.RecordBatch.from_arrays(
@@ -79,33 +79,40 @@ def write_token_files(
     )
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``tokens`` of stored documents."""
-    stored = spark.read.parquet(path)
+def _placed(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """Replace ``part`` and ``start_in_part`` of ``rows`` by ``start``, the ids of all documents before one."""
     # One row for each range of documents, of which there are as many as files.
-    parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("n"))
+    parts = spark.read.parquet(path).groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_start"))
     start = (F.col("part_start") + F.col("start_in_part")).alias("start")
-    return stored.join(starts, "part").select("doc_id", start, "n_tokens", "tokens")
+    others = [c for c in rows.columns if c not in ("doc_id", "part", "start_in_part")]
+    return rows.join(starts, "part").select("doc_id", start, *others)
+
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id``, ``start``, ``n_tokens`` and ``tokens`` of stored documents."""
+    return _placed(spark, path, spark.read.parquet(path))
 
 
-def with_checksums(stored: DataFrame) -> DataFrame:
-    """Replace ``tokens`` by ``ids_crc32``, the CRC-32 of the ids as little-endian unsigned 32-bit integers."""
+def read_checksums(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``, the CRC-32 of the ids as little-endian unsigned 32-bit integers."""
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("tokens")
             ids, ends = lists.values.to_numpy(zero_copy_only=False).astype("<u4", copy=False), lists.offsets.to_numpy()
-            sums = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            kept = [batch.column(n) for n in ("doc_id", "start", "n_tokens")]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
+            sums = [zlib.crc32(ids[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            kept = [batch.column(n) for n in ("doc_id", "part", "start_in_part", "n_tokens")]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(sums, pa.int64())], [*batch.schema.names[:4], "ids_crc32"])
 
-    return stored.mapInArrow(summed, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    stored = spark.read.parquet(path).select("doc_id", "part", "start_in_part", "n_tokens", "tokens")
+    schema = "doc_id long, part int, start_in_part long, n_tokens long, ids_crc32 long"
+    return _placed(spark, path, stored.mapInArrow(summed, schema))
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files and return each document's place and checksum, read back from them."""
     path = new_run_dir(spark, "token_files")
     write_token_files(spark.read.parquet(f"{data_dir}/documents.parquet"), path)
-    return with_checksums(read_token_files(spark, path))
+    return read_checksums(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")

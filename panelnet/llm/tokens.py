@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
@@ -83,3 +84,9 @@ class TextEncoder:
             first, *rest = line.split(" ")
             lines.append(b"".join([alone(first), *map(spaced, rest)]))
         return alone("\n").join(lines)
+
+
+@lru_cache(maxsize=2)
+def encoder(path: str) -> TextEncoder:
+    """The encoder of this Python process, which tasks that follow one another share with all it has seen."""
+    return TextEncoder(path)

@@ -47,7 +47,7 @@ def test_token_files_round_trip(spark, docs):
     assert [r.start for r in got] == [0, *itertools.accumulate(r.n_tokens for r in got)][:-1]
     want = sorted((r.doc_id, list(whole(r.text, 0))) for r in docs.collect())
     assert sorted((r.doc_id, r.tokens) for r in got) == want
-    sums = token_files.with_checksums(token_files.read_token_files(spark, path)).collect()
+    sums = token_files.read_checksums(spark, path).collect()
     assert sorted(r.ids_crc32 for r in sums) == sorted(zlib.crc32(whole(r.text, 0).tobytes()) for r in docs.collect())
 
 
