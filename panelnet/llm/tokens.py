@@ -43,15 +43,15 @@ class _Known(dict):
     def __init__(self, tokenizer: Tokenizer, before: str, limit: int) -> None:
         super().__init__()
         self._tokenizer, self._before, self._limit = tokenizer, before, limit
-        self._model = tokenizer.model
+        self._merge, self._before_signs = tokenizer.model.tokenize, before.translate(_BYTE_SIGNS)
         self._signs = {sign: self._encoded(sign) for sign in _SIGNS}
 
     def __missing__(self, cut: str) -> bytes:
         if cut[-1:] in _SIGNS and cut[-2:-1].isalpha():  # a token never joins a letter and a sign
             ids = self[cut[:-1]] + self._signs[cut[-1]]
-        elif cut.isalpha() and max(cut) < "\u0250":  # letters are merged as one piece, so the model can answer
-            signs = (self._before + cut).encode().decode("latin-1").translate(_BYTE_SIGNS)
-            ids = array("I", [token.id for token in self._model.tokenize(signs)]).tobytes()
+        elif cut.isalpha() and (cut.isascii() or max(cut) < "\u0250"):  # letters are one piece, so the model can answer
+            signs = cut if cut.isascii() else cut.encode().decode("latin-1").translate(_BYTE_SIGNS)
+            ids = array("I", [token.id for token in self._merge(self._before_signs + signs)]).tobytes()
         else:
             ids = self._encoded(self._before + cut)
         if len(cut) <= 64:
