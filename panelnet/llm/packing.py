@@ -28,7 +28,7 @@ from panelnet.llm.tokens import default_tokenizer, encoder
 from panelnet.session import ship_package, stage
 
 #: Bins that one call of best fit sees.
-GROUP_ROWS = 50_000
+GROUP_ROWS = 20_000
 #: A round that joins a smaller share of the bins than this is the last.
 LEAST_GAIN = 0.01
 

@@ -71,6 +71,9 @@ def line_quality(docs: DataFrame, most_lost: float = 0.4) -> DataFrame:
     over half of them in repeated windows), ``clean_text`` (the lines that pass,
     once each, without blank ones), ``lost`` (the share of text that went) and
     ``kept``: not ``base_failed``, with ``lost`` at most ``most_lost``.
+
+    Store the result before filtering by it.  Spark moves a filter below the steps
+    that it depends on and would repeat them for each word.
     """
     text = F.coalesce("text", F.lit(""))
     has_word = lambda line: line.rlike(f"[^{SPACE}]")
