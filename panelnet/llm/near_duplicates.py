@@ -10,8 +10,8 @@
 4. Within a candidate group, full sets are compared, all with all.
 
 Long lists and large groups are dealt out in pairs of blocks, and each task
-returns a spanning forest of the links it found: enough for the components, and
-never more links than members.  At the default similarity a pair is missed with a
+returns each member with the first one that its links lead to: enough for the
+components, and never more rows than members.  At the default similarity a pair is missed with a
 chance below one in a million.
 
 Missing texts and texts without words have an empty set and are linked with
@@ -71,7 +71,7 @@ def _signed(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _forest(linked: np.ndarray) -> list[tuple[int, int]]:
-    """Links that join all members which ``linked`` joins, directly or not."""
+    """Each member with the first one that ``linked`` leads to, directly or not."""
     free, links = np.ones(len(linked), bool), []
     for root in range(len(linked)):
         if free[root]:
@@ -80,7 +80,7 @@ def _forest(linked: np.ndarray) -> list[tuple[int, int]]:
                 at = reached.pop()
                 new = np.flatnonzero(linked[at] & free)
                 free[new] = False
-                links += [(at, k) for k in new.tolist()]
+                links += [(root, k) for k in new.tolist()]
                 reached += new.tolist()
     return links
 
@@ -127,7 +127,8 @@ def _links(members: DataFrame, key: list[str], value: str, blocks: Column, compa
         for batch in batches:
             found = []
             for group in batch.column("members"):
-                ids, values = group.values.field("id").to_pylist(), group.values.field("value").to_pylist()
+                # By id, so that all lists with the same members give the same links.
+                ids, values = zip(*sorted(zip(*(group.values.field(c).to_pylist() for c in ("id", "value")), strict=True)), strict=True)
                 found += [(ids[a], ids[b]) for a, b in _forest(compare(values))]
             a, b = zip(*found, strict=True) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
