@@ -32,10 +32,11 @@ from panelnet.session import ship_package, stage
 
 #: Letters that a model sees at once, the predicted one included.
 ORDER = 6
-DISCOUNT = 0.75
+#: What each count gives up to the shared back-off: chance finds in a few texts count for nothing.
+DISCOUNT = 3
 SLOTS = 1 << 22
 #: The strongest words of a text that count by themselves.
-PEAKS = (0, 1, 3)
+PEAKS = (0, 1)
 
 _LETTERS = bytes(b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -56,7 +57,7 @@ def _letter_counts(labelled: DataFrame) -> DataFrame:
         for batch in slices(batches):
             counts = (Counter(), Counter())
             for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist(), strict=True):
-                counts[label].update(_words(text))
+                counts[label].update(set(_words(text)))  # texts and not places, for junk repeats its words
             for toxic, own in ((0, counts[0]), (1, counts[1])):
                 n = pa.array(list(own.values()), pa.int64())
                 none = pa.array(np.zeros(len(own), np.int64))
@@ -87,13 +88,13 @@ def _ratios(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
         "*", F.substring("run", 1, ORDER - 1).alias("context"), F.substring("run", 2, ORDER - 1).alias("end"),
         F.substring("run", 2, ORDER - 2).alias("short"),
     )
-    seen = lambda c: F.count(F.when(F.col(c) > 0, 1)).alias(f"{c}_kinds")
+    given_up = lambda c: F.sum(F.least(F.col(c), F.lit(DISCOUNT))).alias(f"{c}_given_up")
     contexts = runs.groupBy("context").agg(
-        *[f(c) for c in ("toxic", "ordinary") for f in (lambda c: F.sum(c).alias(f"{c}_total"), seen)]
+        *[f(c) for c in ("toxic", "ordinary") for f in (lambda c: F.sum(c).alias(f"{c}_total"), given_up)]
     )
     for c in ("toxic", "ordinary"):
-        kinds, total = F.col(f"{c}_kinds"), F.col(f"{c}_total")
-        contexts = contexts.withColumn(f"{c}_backoff", F.when(total > 0, DISCOUNT * kinds / total).otherwise(1.0))
+        total = F.col(f"{c}_total")
+        contexts = contexts.withColumn(f"{c}_backoff", F.when(total > 0, F.col(f"{c}_given_up") / total).otherwise(1.0))
     # Shared back-off: before how many different letters does an end occur, in either class?
     ends = runs.groupBy("short", "end").agg(F.count("*").alias("n"))
     shared = ends.join(ends.groupBy("short").agg(F.sum("n").alias("of")), "short").select("end", (F.col("n") / F.col("of")).alias("p"))
@@ -148,12 +149,16 @@ def _evidence(ratios: _WordRatios, text: str | None) -> list[float]:
 
 
 def _curve(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int = 50) -> np.ndarray:
-    """Weights of a logistic regression by Newton's method, for standardised evidence and an intercept."""
+    """Weights of a logistic regression by Newton's method, for standardised evidence and an intercept.
+
+    Both classes weigh the same, however rare toxic texts are in the sample.
+    """
+    share = np.where(y == 1, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9)) if len(y) else y
     x, weights = np.column_stack([x, np.ones(len(x))]), np.zeros(x.shape[1] + 1)
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (p - y) + ridge * weights
-        weights -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(x.shape[1]), slope)
+        slope = x.T @ (share * (p - y)) + ridge * weights
+        weights -= np.linalg.solve((x * (share * p * (1 - p))[:, None]).T @ x + ridge * np.eye(x.shape[1]), slope)
     return weights
 
 
@@ -197,5 +202,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     marks = labels.where(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("label")).where("label is not null")
+    marks = marks.hint("merge")  # labels grow with the documents, so the join is the same at every size
     scores = train(docs.where(~held_out).select("doc_id", "text").join(marks, "doc_id"))(docs)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
