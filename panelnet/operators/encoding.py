@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 DICTIONARY_SCHEMA = "node STRING, level STRING, code INT"
 
-# Dictionaries larger than this are joined, not inlined as a literal map.
-MAX_INLINE_LEVELS = 100_000
-
 
 def fit_levels(df: DataFrame, column: str) -> DataFrame:
     """``(node, level, code)``: 1-based rank of each distinct non-null value as text."""
@@ -43,32 +40,35 @@ def fit_dense_codes(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def collect(dictionary: DataFrame) -> dict[str, dict[str, int]]:
-    rows = dictionary.limit(MAX_INLINE_LEVELS + 1).collect()
-    if len(rows) > MAX_INLINE_LEVELS:
-        raise ValueError("dictionary too large to inline; use encode_join")
+    """The codes of each node's bin labels, of which there are only as many as bins."""
     out: dict[str, dict[str, int]] = {}
-    for r in rows:
+    for r in dictionary.collect():
         out.setdefault(r.node, {})[r.level] = r.code
     return out
 
 
-def code_of(column: str, levels: dict[str, int]) -> Column:
-    """The code of ``column``'s value, NULL for a level the dictionary lacks."""
-    if not levels:
-        return F.lit(None).cast("int")
-    mapping = F.create_map(*[x for lv, code in sorted(levels.items()) for x in (F.lit(lv), F.lit(code))])
-    return F.try_element_at(mapping, F.col(column).cast("string")).cast("int")
+def encode_labels(df: DataFrame, dictionaries: dict[str, dict[str, int]]) -> DataFrame:
+    """Replace each column of bin labels by the labels' codes, NULL for a label without one."""
+    def code_of(column: str) -> Column:
+        mapping = F.create_map(*[F.lit(x) for pair in sorted(dictionaries[column].items()) for x in pair])
+        return F.try_element_at(mapping, F.col(column).cast("string")).cast("int").alias(column)
 
+    return df.select(*[code_of(c) if dictionaries.get(c) else F.col(c) for c in df.columns])
 
-def encode(df: DataFrame, dictionaries: dict[str, dict[str, int]]) -> DataFrame:
-    """Replace each dictionary column by its integer code."""
-    return df.select(
-        *[code_of(c, dictionaries[c]).alias(c) if c in dictionaries else F.col(c) for c in df.columns]
-    )
+
+def with_code(df: DataFrame, dictionary: DataFrame, column: str, name: str) -> DataFrame:
+    """``df`` with the code of ``column``'s value as ``name``, NULL for a level the dictionary lacks.
+
+    The dictionary is joined whatever its size, so a category can have any number
+    of levels; Spark broadcasts it when it is small.
+    """
+    levels = dictionary.where(F.col("node") == column).select(F.col("level").alias("_level"), F.col("code").alias(name))
+    return df.join(levels, F.col(column).cast("string") == F.col("_level"), "left").drop("_level")
 
 
-def encode_join(df: DataFrame, dictionary: DataFrame, column: str) -> DataFrame:
-    """Encode through a join, for dictionaries too large to inline."""
-    d = dictionary.where(F.col("node") == column).select(F.col("level").alias("_lv"), F.col("code").alias("_code"))
-    joined = df.join(d, F.col(column).cast("string") == F.col("_lv"), "left")
-    return joined.select(*[F.col("_code").alias(c) if c == column else F.col(c) for c in df.columns])
+def encode(df: DataFrame, dictionary: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace each of the category ``columns`` by its code."""
+    for column in columns:
+        coded = with_code(df, dictionary, column, "_code")
+        df = coded.select(*[F.col("_code").alias(c) if c == column else F.col(c) for c in df.columns])
+    return df

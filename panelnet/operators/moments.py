@@ -1,8 +1,8 @@
 """Distributed first and second moments, optionally for many bootstrap replicates.
 
 Every task reduces its rows to ``(replicate, n, mean[p], m2[p*p])`` -- centred
-cross-products, so magnitudes from 1e-2 to 1e13 stay accurate -- and one grouped
-step merges the partials per replicate (Chan, Golub and LeVeque).  One scan of
+cross-products, so magnitudes from 1e-2 to 1e13 stay accurate -- and two grouped
+steps merge the partials per replicate (Chan, Golub and LeVeque).  One scan of
 the data serves every replicate; what a task emits depends on ``p`` and the
 number of replicates, never on its row count.
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 
+MERGE_GROUPS = 1024
 PARTIAL_SCHEMA = "replicate INT, n DOUBLE, mean ARRAY<DOUBLE>, m2 ARRAY<DOUBLE>"
 
 # Cumulative Poisson(1) probabilities P(K <= k), k = 0..11 (e^-1 * sum 1/j!).
@@ -96,19 +97,18 @@ def partials(df: DataFrame, columns: list[str], replicates: int = 0, seed: int =
     complete = df.dropna(subset=list(columns)).select(*cols)
 
     def reduce_partition(batches):
-        acc = {r: [] for r in range(replicates + 1)}
+        acc = {r: (0.0, None, None) for r in range(replicates + 1)}
         for pdf in batches:
             if pdf.empty:
                 continue
             x = pdf[[f"x{i}" for i in range(p)]].to_numpy(dtype=float)
-            acc[0].append(_partial(x, None))
+            acc[0] = _merge([acc[0], _partial(x, None)])
             if replicates:
                 w = poisson_weights(pdf["_h"].to_numpy(), replicates)
                 for r in range(1, replicates + 1):
-                    acc[r].append(_partial(x, w[:, r - 1]))
+                    acc[r] = _merge([acc[r], _partial(x, w[:, r - 1])])
         rows = []
-        for r, parts in acc.items():
-            n, mean, m2 = _merge(parts)
+        for r, (n, mean, m2) in acc.items():
             if n == 0:
                 continue
             rows.append((r, n, mean.tolist(), m2.ravel().tolist()))
@@ -119,7 +119,11 @@ def partials(df: DataFrame, columns: list[str], replicates: int = 0, seed: int =
 
 
 def merged(partial: DataFrame) -> DataFrame:
-    """Merge partials into one row per replicate (a grouped step over tiny rows)."""
+    """Merge partials into one row per replicate, in two steps.
+
+    The first shares the partials of a replicate out over ``MERGE_GROUPS`` groups, so
+    no task gets them all, however many partitions the data has.
+    """
 
     def merge_group(pdf: pd.DataFrame) -> pd.DataFrame:
         p2 = len(pdf["m2"].iloc[0])
@@ -135,7 +139,9 @@ def merged(partial: DataFrame) -> DataFrame:
         )
 
     ship_package(partial.sparkSession)
-    return partial.groupBy("replicate").applyInPandas(merge_group, PARTIAL_SCHEMA)
+    share = F.pmod(F.xxhash64("n", "mean"), F.lit(MERGE_GROUPS))
+    shared = partial.groupBy("replicate", share.alias("share")).applyInPandas(merge_group, PARTIAL_SCHEMA)
+    return shared.groupBy("replicate").applyInPandas(merge_group, PARTIAL_SCHEMA)
 
 
 @dataclass

@@ -26,7 +26,7 @@ class FittedPanel:
     spec: PanelSpec
     method: str | None
     normalizers: dict[str, scaling.Stats]
-    dictionaries: dict[str, dict[str, int]]
+    dictionary: DataFrame
     bins: dict[str, binning.Bins] | None = None
 
     def _apply(self, windows: DataFrame) -> DataFrame:
@@ -47,22 +47,20 @@ class FittedPanel:
 
     def encoded(self, windows: DataFrame) -> DataFrame:
         """Categories replaced by their dictionary codes; unseen levels become null."""
-        return encoding.encode(windows, self.dictionaries)
+        return encoding.encode(windows, self.dictionary, list(self.spec.static_discrete))
 
     def save(self, store: TableStore) -> None:
         spark = store.spark
         store.write("normalizers", scaling.to_frame(spark, self.normalizers))
-        rows = [(n, lv, c) for n, d in self.dictionaries.items() for lv, c in d.items()]
-        store.write("dictionary", spark.createDataFrame(rows, encoding.DICTIONARY_SCHEMA))
+        store.write("dictionary", self.dictionary)
         if self.bins is not None:
             store.write("breaks", binning.to_frame(spark, self.bins))
 
     @classmethod
     def load(cls, store: TableStore, spec: PanelSpec, method: str | None) -> "FittedPanel":
         normalizers = scaling.as_dict(store.read("normalizers"))
-        dictionaries = encoding.collect(store.read("dictionary"))
         bins = binning.as_dict(store.read("breaks")) if store.has("breaks") else None
-        return cls(spec, method, normalizers, dictionaries, bins)
+        return cls(spec, method, normalizers, store.read("dictionary"), bins)
 
 
 class PanelPreprocessor:
@@ -75,8 +73,8 @@ class PanelPreprocessor:
         """Fit scaling, dictionaries and bins on the complete windows of ``panel``."""
         complete = stage(win.complete_windows(cast_roles(panel, self.spec), self.spec), "complete_windows")
         normalizers = scaling.as_dict(scaling.fit(complete, self.spec.numeric_nodes))
-        dictionaries: dict[str, dict[str, int]] = {}
+        dictionary = complete.sparkSession.createDataFrame([], encoding.DICTIONARY_SCHEMA)
         for column in self.spec.static_discrete:
-            dictionaries.update(encoding.collect(encoding.fit_levels(complete, column)))
+            dictionary = dictionary.unionByName(encoding.fit_levels(complete, column))
         bins = binning.as_dict(binning.fit(complete, self.spec.numeric_nodes, self.bin_probs)) if self.binned else None
-        return FittedPanel(self.spec, self.method, normalizers, dictionaries, bins)
+        return FittedPanel(self.spec, self.method, normalizers, stage(dictionary, "dictionary"), bins)

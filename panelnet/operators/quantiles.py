@@ -23,6 +23,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stage
+
 _G = "_grp"
 
 
@@ -40,7 +42,8 @@ def exact(df: DataFrame, keys: list[str], value: str, probs, partitions: int | N
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
     distinct_values = base.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    ranged = distinct_values.repartitionByRange(parts, *g, "_v").withColumn("_pid", F.spark_partition_id())
+    # Stored, because ranges are sampled: planned twice, they need not be the same.
+    ranged = stage(distinct_values.repartitionByRange(parts, *g, "_v").withColumn("_pid", F.spark_partition_id()), "ranges")
 
     slices = ranged.groupBy("_pid", *g).agg(F.sum("_c").alias("_slice_n"), F.count(F.lit(1)).alias("_slice_d"))
     before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stage
 from . import quantiles as qnt
 
 
@@ -17,7 +18,8 @@ def global_rank(df: DataFrame, order: list[str], name: str = "rank", partitions:
     """1-based position of each row in the order of ``order`` (which must be a
     unique key, so ranks are distinct and deterministic)."""
     parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id())
+    # Stored, because ranges are sampled: planned twice, they need not be the same.
+    ranged = stage(df.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id()), "ranges")
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_k"))
     # One row per task: small by construction.

@@ -180,7 +180,6 @@ def score_search(
     tabu_size: int = 10,
     max_tabu: int = 10,
     tol: float = 1e-6,
-    max_iter: int = 100_000,
 ) -> np.ndarray:
     """Hill climbing (or tabu search) from the required arcs; returns the adjacency."""
     adj = required.copy()
@@ -190,7 +189,7 @@ def score_search(
     best_adj, best = adj.copy(), current
     visited: deque[bytes] = deque([adj.tobytes()], maxlen=tabu_size)
     fails = 0
-    for _ in range(max_iter):
+    while True:  # each climb gains, and a tabu walk without gain ends by itself
         moves = _ordered_moves(_candidates(adj, deltas, required, allowed), 1e-9)
         if not moves:
             break

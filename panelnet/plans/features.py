@@ -140,7 +140,7 @@ def drop_dominated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coded_training(base: DataFrame) -> DataFrame:
     """Complete windows with the sector replaced by its dictionary code."""
-    return encoding.encode(base, encoding.collect(sector_dictionary(base)))
+    return encoding.encode(base, sector_dictionary(base), ["sector_code"])
 
 
 def abs_correlation_of(complete: DataFrame) -> DataFrame:
@@ -164,14 +164,14 @@ def drop_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_codes(binned: DataFrame, nodes: list[str]) -> DataFrame:
     """Each node's labels as the dense rank of the label text within that node."""
     dictionary = encoding.fit_dense_codes(binned, nodes)
-    return encoding.encode(binned, encoding.collect(dictionary))
+    return encoding.encode_labels(binned, encoding.collect(dictionary))
 
 
 def binned_codes(base: DataFrame) -> DataFrame:
     """Complete windows binned, each node's labels coded by dense rank of their text,
     the sector by its dictionary: the discrete training table."""
     coded = label_codes(binning.apply(base, fitted_bins(base)), SPEC.numeric_nodes)
-    return encoding.encode(coded, encoding.collect(sector_dictionary(base)))
+    return encoding.encode(coded, sector_dictionary(base), ["sector_code"])
 
 
 def binned_abs_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import reports as rep
 from ..operators import scoring
 from ..operators import windows as win
-from ..session import new_run_dir, stage
+from ..session import job_dir, new_run_dir, stage
 from ..sources import corrections as corr
 from ..sources import filings
 from ..sources.store import TableStore
@@ -144,5 +144,5 @@ def fraud_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         common.table(spark, data_dir, "tax_filings"),
         common.table(spark, data_dir, "filing_corrections"),
-        new_run_dir(spark, "fraud_audit_run"),
+        job_dir(spark, "fraud_audit_run"),
     )

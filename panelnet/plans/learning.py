@@ -46,7 +46,7 @@ def learning_data_of(base: DataFrame) -> tuple[DataFrame, list[str], dict]:
     """``learning_data`` of already built complete windows."""
     fitted = scaling.as_dict(scaling.fit(base, SPEC.numeric_nodes))
     scaled = scaling.apply(base, fitted, scaling.MIN_MAX)
-    coded = encoding.encode(scaled, encoding.collect(features.sector_dictionary(base)))
+    coded = encoding.encode(scaled, features.sector_dictionary(base), list(SPEC.static_discrete))
     usable = [
         n for n in SPEC.numeric_nodes
         if fitted[n].min is not None and fitted[n].max is not None and fitted[n].max > fitted[n].min

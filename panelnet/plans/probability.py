@@ -62,16 +62,13 @@ def event_bounds(v: np.ndarray):
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` split over at least as many partitions as the cluster has task slots,
-    ready for Python tasks (the package is shipped to the workers).
+    """``df`` spread over the session's shuffle partitions, for Python tasks.
 
-    Numeric work per report dominates these jobs, so a small staged table that
-    arrives as one or two files is spread out first; a table that already has
-    enough partitions is left as it is, with no shuffle.
+    Numeric work per report dominates these jobs by far, so a table that arrives
+    as a few files is dealt out first.
     """
     ship_package(df.sparkSession)
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _chunks(n: int):

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import joins, quantiles, scoring
+from ..operators import quantiles, scoring
 from ..operators import windows as win
 from ..session import new_run_dir, stage
 from ..sources import corrections as corr
@@ -48,7 +48,7 @@ def per_sector(peer: DataFrame, nodes=NODES) -> DataFrame:
 def with_peers(reports: DataFrame, peer: DataFrame) -> DataFrame:
     """Reports whose sector is profiled, each with its sector's quantile arrays."""
     wide = stage(per_sector(peer), "sector_quantiles")
-    return reports.join(joins.lookup_side(wide), "sector_code", "inner")
+    return reports.join(wide, "sector_code", "inner")
 
 
 def score_column(node: str) -> Column:
@@ -138,7 +138,7 @@ def run_sector_audit(spark: SparkSession, raw_filings: DataFrame, raw_correction
     reports, complete = win.split(store.read("windows"))
     store.write("sector_peer_quantiles", peer_quantiles(complete), reuse=True)
     store.write("sector_quantiles_by_sector", per_sector(store.read("sector_peer_quantiles")), reuse=True)
-    peered = reports.join(joins.lookup_side(store.read("sector_quantiles_by_sector")), "sector_code", "inner")
+    peered = reports.join(store.read("sector_quantiles_by_sector"), "sector_code", "inner")
     store.write("sector_scores", long_scores(peered), reuse=True)
     if not store.has("model"):
         store.write("model", spark.createDataFrame(fraud.fit_model(complete).rows(), fraud.MODEL_SCHEMA).coalesce(1))

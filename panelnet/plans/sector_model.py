@@ -167,9 +167,9 @@ def sector_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = boot.fitted
     nodes = [n for n in sector.NODES if n in boot.nodes]
     peered, _ = sector.scored_reports(spark, data_dir)
-    levels = encoding.collect(features.sector_dictionary(features.training_base(spark, data_dir)))[SECTOR_NODE]
+    peered = encoding.with_code(peered, features.sector_dictionary(features.training_base(spark, data_dir)), SECTOR_NODE, "_code")
     k = len(features.PEER_PROBS)
-    cols = [F.col("report_id"), encoding.code_of(SECTOR_NODE, levels).cast("double").alias("_code")]
+    cols = [F.col("report_id"), F.col("_code").cast("double").alias("_code")]
     for n in nodes:
         score = sector.score_column(n)
         lo, hi = scoring.enclosing_range(F.col(n), F.col(f"{n}__q"), k)

@@ -42,14 +42,13 @@ def largest_sector(complete: DataFrame) -> str | None:
 def sector_band_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training windows of the largest sector, selected through its numeric code band."""
     training = features.training_windows(spark, data_dir)
-    dictionary = encoding.collect(features.sector_dictionary(training))
+    dictionary = features.sector_dictionary(training)
     sector = largest_sector(training)
     if sector is None:
         return training.select("report_id", "sector_code").limit(0)
-    code = dictionary["sector_code"][sector]
-    coded = encoding.code_of("sector_code", dictionary["sector_code"])
+    code = dictionary.where(F.col("level") == sector).first().code
     band = predicates.code_band("_code", code, 0.5)
-    return training.withColumn("_code", coded).where(band).select("report_id", "sector_code")
+    return encoding.with_code(training, dictionary, "sector_code", "_code").where(band).select("report_id", "sector_code")
 
 
 # -- reference SQL (DuckDB, input tables registered as views under their names) ----

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import normal
-from ..operators import gaussian, joins, scoring
+from ..operators import gaussian, scoring
 from ..session import stage
 from . import common, features, model
 
@@ -65,7 +65,7 @@ def year_ahead_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "report_id", "mask", F.array(*[F.coalesce(F.col(e), F.lit(0.0)) for e in EVIDENCE]).alias("_x"),
         F.explode(F.array(*[F.struct(F.lit(t).alias("node"), F.col(t).alias("value")) for t in TARGETS])).alias("_t"),
     ).select("report_id", "mask", "_x", "_t.node", "_t.value")
-    joined = long.join(joins.lookup_side(coef), ["mask", "node"])
+    joined = long.join(coef, ["mask", "node"])
     mean = F.col("intercept") + F.aggregate(
         F.zip_with("slopes", "_x", lambda b, x: b * x), F.lit(0.0), lambda acc, v: acc + v
     )

@@ -60,6 +60,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/run={stamp}-{uuid.uuid4().hex[:10]}"
 
 
+def job_dir(spark: SparkSession, job: str) -> str:
+    """The folder that ``panelnet.job.<job>.dir`` names, where the job goes on from its last run, or else a fresh one."""
+    named = spark.conf.get(f"panelnet.job.{job}.dir", None)
+    return named.rstrip("/") if named else new_run_dir(spark, job)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-WRITE_OPTIONS = {"header": "true", "nullValue": "NA", "emptyValue": ""}
+# White space around a value is part of it.
+KEEP_SPACE = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+WRITE_OPTIONS = {"header": "true", "nullValue": "NA", "emptyValue": "", **KEEP_SPACE}
 
 ARC_SCHEMA = T.StructType([T.StructField("from", T.StringType()), T.StructField("to", T.StringType())])
 
@@ -17,6 +19,7 @@ ARC_SCHEMA = T.StructType([T.StructField("from", T.StringType()), T.StructField(
 def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return (
         spark.read.schema(schema)
+        .options(**KEEP_SPACE)
         .option("header", "true")
         .option("nullValue", "NA")
         .option("emptyValue", "")

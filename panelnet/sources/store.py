@@ -128,25 +128,28 @@ class UpsertTable:
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         bucketed = df.withColumn("bucket", self.bucket_of())
-        bucketed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/batch={batch_id:012d}")
-        marker = self.spark.createDataFrame([(int(batch_id),)], "batch_id BIGINT")
+        path = f"{self.root}/batch={batch_id:012d}"
+        bucketed.write.mode("overwrite").partitionBy("bucket").parquet(path)
+        # A batch without rows has no files, and readers leave it out.
+        has_rows = not self.spark.read.schema("bucket INT").parquet(path).isEmpty()
+        marker = self.spark.createDataFrame([(int(batch_id), has_rows)], "batch_id BIGINT, has_rows BOOLEAN")
         marker.coalesce(1).write.mode("overwrite").parquet(f"{self._marker_root()}/batch={batch_id:012d}")
 
     def _ids(self, root: str, column: str) -> list[int]:
         try:
-            rows = self.spark.read.parquet(root).select(column).distinct().collect()
+            rows = self.spark.read.parquet(root).where("has_rows").select(column).distinct().collect()
         except AnalysisException:
             return []
         return sorted(int(r[0]) for r in rows)
 
     def committed(self) -> list[int]:
-        """Committed batch ids: one row per micro-batch, so bounded by the run length."""
+        """Ids of committed batches with rows: one for each micro-batch, so bounded by the run length."""
         return self._ids(self._marker_root(), "batch_id")
 
     def read(self, buckets: list[int] | None = None) -> DataFrame:
         """The current table; with ``buckets``, only the rows of those buckets (their
         folders alone are listed and read)."""
-        snaps = self._ids(self._snapshot_root(), "upto")
+        snaps = self._ids(f"{self._snapshot_root()}/_committed", "upto")
         upto = snaps[-1] if snaps else -1
         batches = [b for b in self.committed() if b > upto]
         parts = []
@@ -176,3 +179,6 @@ class UpsertTable:
             return
         snap = self.read().withColumn("bucket", self.bucket_of())
         snap.write.mode("overwrite").partitionBy("bucket").parquet(f"{self._snapshot_root()}/upto={done[-1]:012d}")
+        # Only now do readers start from it: one that broke off half-way is never read.
+        marker = self.spark.createDataFrame([(done[-1], True)], "upto BIGINT, has_rows BOOLEAN")
+        marker.coalesce(1).write.mode("append").parquet(f"{self._snapshot_root()}/_committed")

@@ -33,7 +33,7 @@ def test_fit_and_apply(spark):
     # Scaled with the training statistics: x_1 in training spans 1..3.
     assert scored["2017_2018_b"].x_1 == pytest.approx(0.5)
     assert scored["2018_2019_c"].x_1 is None and scored["2018_2019_c"].x_2 == pytest.approx(3.0)
-    assert fitted.dictionaries == {"sector": {"s1": 1}}
+    assert [tuple(r) for r in fitted.dictionary.collect()] == [("sector", "s1", 1)]
     coded = {r.report_id: r.sector for r in fitted.encoded(fitted.scoring(panel(spark))).collect()}
     assert coded["2017_2018_a"] == 1 and coded["2017_2018_b"] is None
 
@@ -43,7 +43,7 @@ def test_save_and_load(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="prep-"))
     fitted.save(store)
     back = FittedPanel.load(store, SPEC, scaling.MIN_MAX)
-    assert back.normalizers == fitted.normalizers and back.dictionaries == fitted.dictionaries
+    assert back.normalizers == fitted.normalizers and back.dictionary.collect() == fitted.dictionary.collect()
     assert back.bins == fitted.bins
 
 

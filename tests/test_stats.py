@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelnet.operators import binning, quantiles, stats
+from panelnet.operators import binning, encoding, quantiles, reports, stats
 from panelnet.plans import features
 
 
@@ -106,3 +106,21 @@ def test_pivot_panel_keeps_gaps(spark):
     assert (wide["a"]["x_2017"], wide["a"]["x_2018"], wide["a"]["x_2019"]) == (1.0, None, 3.0)
     assert (wide["b"]["x_2018"], wide["b"]["age_2018"], wide["b"]["sector_2018"]) == (2.0, None, "s2")
     assert "x_2030" not in wide["b"]
+
+
+def test_quantiles_and_ranks_without_exchange_reuse(spark):
+    rows = spark.range(400_000).select(F.col("id").alias("report_id"), (F.xxhash64("id") % 1_000_000_007).cast("double").alias("v"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = quantiles.exact(rows, [], "v", [0.1, 0.5, 0.9]).first().quantiles
+        ranks = reports.global_rank(rows, ["v", "report_id"]).select("rank").distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert got == pytest.approx(rows.select(F.percentile("v", F.array(*map(F.lit, (0.1, 0.5, 0.9))))).first()[0])
+    assert ranks == 400_000
+
+
+def test_categories_of_any_size_are_encoded(spark):
+    rows = spark.range(120_000).select(F.format_string("%07d", "id").alias("level"))
+    coded = encoding.encode(rows, encoding.fit_levels(rows, "level"), ["level"])
+    assert coded.agg(F.min("level"), F.max("level"), F.count_distinct("level")).first()[:] == (1, 120_000, 120_000)

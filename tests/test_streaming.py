@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from panelnet.plans import fraud, ingest
+from panelnet.plans import features, fraud, ingest, streams
 from panelnet.sources import corrections as corr
 from panelnet.sources import filings
 from panelnet.sources.store import UpsertTable
@@ -94,3 +94,33 @@ def test_scoring_survives_a_restart(spark, tiny):
     want = fraud.fraud_scores(spark, tiny)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_tables_that_are_folders_and_a_named_job_folder(spark, tiny):
+    data = tempfile.mkdtemp(prefix="folders-")
+    for name in ("tax_filings", "filing_corrections"):
+        spark.read.parquet(f"{tiny}/{name}.parquet").repartition(3).write.parquet(f"{data}/{name}.parquet")
+    want = ingest.corrected_panel(spark, tiny)
+    spark.conf.set("panelnet.job.stream_panel_upsert.dir", f"{data}/job")
+    try:
+        for _ in range(2):  # the second run goes on from the first and finds nothing new
+            got = streams.stream_panel_upsert(spark, data).select(want.columns)
+            assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    finally:
+        spark.conf.unset("panelnet.job.stream_panel_upsert.dir")
+
+
+def test_scoring_waits_for_filings_that_follow_their_corrections(spark, tiny):
+    folder = tempfile.mkdtemp(prefix="late-")
+    filings_now, corrections_now = (spark.read.parquet(f"{tiny}/{n}.parquet") for n in ("tax_filings", "filing_corrections"))
+    filings_now.limit(0).write.parquet(f"{folder}/tax_filings.parquet")
+    corrections_now.write.parquet(f"{folder}/filing_corrections.parquet")
+    reports, complete = features.scoring_base(spark, tiny)
+    model = fraud.fit_model(complete)
+    for step in range(2):
+        upsert, quarantine, scores = sp.start_scoring(spark, *streams.input_streams(spark, folder), model, f"{folder}/job")
+        upsert.awaitTermination()
+        quarantine.awaitTermination()
+        assert bool(scores.committed()) == bool(step)
+        filings_now.write.mode("append").parquet(f"{folder}/tax_filings.parquet")
+    assert scores.read().count() == reports.count()
