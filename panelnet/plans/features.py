@@ -25,10 +25,15 @@ def training_base(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(common.complete_windows(spark, data_dir), "complete_windows")
 
 
-def scoring_base(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(all reports, complete windows) from one staged build of the windows."""
-    built = stage(common.all_windows(spark, data_dir), "windows")
-    return win.split(built)
+def scoring_base(spark: SparkSession, data_dir: str, nodes: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(all reports, complete windows) from one staged build of the windows.
+
+    With ``nodes``, only these are stored beside the reports' keys.
+    """
+    built = common.all_windows(spark, data_dir)
+    if nodes is not None:
+        built = built.select("report_id", SPEC.entity, "window_start", *nodes, win.COMPLETE)
+    return win.split(stage(built, "windows"))
 
 
 def report_windows(spark: SparkSession, data_dir: str) -> DataFrame:

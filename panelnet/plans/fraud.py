@@ -33,7 +33,7 @@ def fit_model(complete: DataFrame) -> scoring.RegressionModel:
 
 
 def scored(spark: SparkSession, data_dir: str):
-    reports, complete = scoring_base(spark, data_dir)
+    reports, complete = scoring_base(spark, data_dir, [*EVIDENCE, TARGET])
     return reports, fit_model(complete)
 
 

@@ -75,27 +75,27 @@ def total_score(nodes=NODES) -> Column:
     return total
 
 
-def scored_reports(spark: SparkSession, data_dir: str):
-    """(reports with their sector's quantiles, fraud model M)."""
+def peered_reports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(reports with their sector's quantiles, complete windows)."""
     reports, complete = features.scoring_base(spark, data_dir)
-    return with_peers(reports, peer_quantiles(complete)), fraud.fit_model(complete)
+    return with_peers(reports, peer_quantiles(complete)), complete
 
 
 def sector_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Band score of each report's later-year indicators against its sector's quantiles."""
-    peered, _ = scored_reports(spark, data_dir)
+    peered, _ = peered_reports(spark, data_dir)
     return long_scores(peered)
 
 
 def anomalous_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report, the indicators whose sector band score marks them anomalous."""
-    peered, _ = scored_reports(spark, data_dir)
+    peered, _ = peered_reports(spark, data_dir)
     return peered.select("report_id", anomalous_names().alias("anomalous"))
 
 
 def enclosing_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sector quantile interval, closed on the left, enclosing each indicator value."""
-    peered, _ = scored_reports(spark, data_dir)
+    peered, _ = peered_reports(spark, data_dir)
     items = []
     for n in NODES:
         lo, hi = scoring.enclosing_range(F.col(n), F.col(_q(n)), len(features.PEER_PROBS))
@@ -116,9 +116,9 @@ def audit_frame(peered: DataFrame, model: scoring.RegressionModel) -> DataFrame:
 
 def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report: total band score, fraud probability and anomalous indicator names."""
-    peered, model = scored_reports(spark, data_dir)
+    peered, complete = peered_reports(spark, data_dir)
     store = TableStore(spark, new_run_dir(spark, "audit_summary"))
-    store.write("audit_summary", audit_frame(peered, model))
+    store.write("audit_summary", audit_frame(peered, fraud.fit_model(complete)))
     return store.read("audit_summary")
 
 

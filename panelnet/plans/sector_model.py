@@ -21,6 +21,8 @@ scaling.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -110,7 +112,7 @@ def sector_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     joint = gaussian.joint(boot.fits())
     fitted = boot.fitted
     targets = [n for n in SPEC.last_layer_nodes if n in boot.nodes]
-    dictionary = features.sector_dictionary(features.training_base(spark, data_dir))
+    dictionary = features.sector_dictionary(complete)
     # One row per sector and indicator: the dictionary size times the node count.
     rows = dictionary.select(
         F.col("level").alias("sector_code"), "code", F.explode(F.array(*[F.lit(t) for t in targets])).alias("node")
@@ -158,16 +160,16 @@ class SectorSampler:
         return hit
 
 
-def sector_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_probability(spark: SparkSession, data_dir: str, excepted: Collection[str] = ()) -> DataFrame:
     """Probability, under the learned network and given the report's sector band, that
     any of its anomalous indicators lies in its enclosing peer range; 1 when none is
-    anomalous.  Reports whose sector the network does not know get no row."""
+    anomalous.  Indicators in ``excepted``, named like ``kpi_04_2``, don't count.  Reports whose sector the network does not know get no row."""
     boot = learning.trained(spark, data_dir)
     joint = gaussian.joint(boot.fits())
     fitted = boot.fitted
-    nodes = [n for n in sector.NODES if n in boot.nodes]
-    peered, _ = sector.scored_reports(spark, data_dir)
-    peered = encoding.with_code(peered, features.sector_dictionary(features.training_base(spark, data_dir)), SECTOR_NODE, "_code")
+    nodes = [n for n in sector.NODES if n in boot.nodes and n not in excepted]
+    peered, complete = sector.peered_reports(spark, data_dir)
+    peered = encoding.with_code(peered, features.sector_dictionary(complete), SECTOR_NODE, "_code")
     k = len(features.PEER_PROBS)
     cols = [F.col("report_id"), F.col("_code").cast("double").alias("_code")]
     for n in nodes:

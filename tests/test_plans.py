@@ -15,10 +15,11 @@ def test_point_scoring_is_a_projection(spark, tiny):
     plan = plan_of(scoring.fraud_scores(reports, model))
     assert not any(node in plan for node in PYTHON_NODES)
     assert "Exchange" not in plan
+    assert reports.columns == ["report_id", "tax_id", "window_start", *fraud.EVIDENCE, fraud.TARGET]
 
 
 def test_sector_scoring_broadcasts_the_sector_row(spark, tiny):
-    peered, _ = sector.scored_reports(spark, tiny)
+    peered, _ = sector.peered_reports(spark, tiny)
     plan = plan_of(sector.long_scores(peered))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
