@@ -95,7 +95,7 @@ def line_quality(docs: DataFrame, most_lost: float = 0.4) -> DataFrame:
         "n_repeat_words",
         ((n_words < 50) | (100 * F.col("n_repeat_words") > 50 * n_words)).alias("base_failed"),
         F.col("_clean").alias("clean_text"),
-        F.coalesce(1 - F.length("_clean") / F.length(F.array_join("_lines", "\n")), F.lit(0.0)).alias("lost"),
+        F.coalesce(1 - F.try_divide(F.length("_clean"), F.length(F.array_join("_lines", "\n"))), F.lit(0.0)).alias("lost"),
     )
     measures = [c for c in df.columns if c != "_doc"]
     kept = (~F.col("base_failed") & (F.col("lost") <= most_lost)).alias("kept")

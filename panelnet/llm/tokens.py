@@ -67,7 +67,7 @@ class _Known(dict):
 class TextEncoder:
     """Encodes texts to their ids as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, path: str, max_known: int = 700_000) -> None:
+    def __init__(self, path: str, max_known: int = 300_000) -> None:
         tokenizer = Tokenizer.from_file(path)
         self._alone = _Known(tokenizer, "", max_known // 4)
         self._spaced = _Known(tokenizer, " ", max_known)
