@@ -6,9 +6,9 @@ cheapest row of words, dates, repeats, keyboard walks and letters tried by brute
 force.  ``password: changeme2020`` falls at once and may stay; what resists
 ``10 ** least_cost`` guesses is a secret.
 
-The word list is an attacker's: some well-known ones, and those that credential
-values of all the documents have most often.  It holds ``max_words`` words,
-whatever the corpus.
+The word list is an attacker's: some well-known ones, and those that the most
+different credential values of all the documents have.  It holds ``max_words``
+words at most, whatever the corpus.
 
 Missing and empty texts have no secrets; each row is judged by itself.
 """
@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Iterator
+from string import punctuation
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,8 @@ KEYBOARD = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./", "abc
 _DATE = re.compile(r"(?:19|20)\d\d(?:([-./]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])([-./]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d")
 _LEET = str.maketrans("013457@$!", "oleastasi")
 _LONGEST = 24  # characters of a word or unit
+#: Different credential values that a word must stand in before an attacker would know it.
+LEAST_VALUES = 20
 
 _BESIDE = {row[i : i + 2] for row in KEYBOARD for i in range(len(row) - 1)}
 _BESIDE |= {pair[::-1] for pair in _BESIDE}
@@ -108,17 +111,27 @@ def find_secrets(text: str | None, ranks: dict[str, int], least_cost: float) ->
 
 
 def guess_ranks(docs: DataFrame, max_words: int = 10_000) -> dict[str, int]:
-    """The words that an attacker tries, by rank: well-known ones, then the commonest of credential values in ``docs``."""
+    """The words that an attacker tries, by rank: well-known ones, then the commonest of credential values in ``docs``.
+
+    Equal values count once, for a copied text makes its password no easier to guess.
+    """
     ship_package(docs.sparkSession)
 
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t for t in batch.column("text").to_pylist() if t and (":" in t or "=" in t)]
-            found = [w for t in texts for m in _CONTEXT.finditer(t) for w in re.findall("[a-z]{3,}", m[1].lower()) if len(w) <= _LONGEST]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["word"])
-
-    counts = docs.select("text").mapInArrow(words, "word string").groupBy("word").count().where("count > 2")
-    common = [r.word for r in counts.orderBy(F.desc("count"), "word").limit(max_words).collect()]
+            found = {m[1].lower().strip(punctuation) for t in texts for m in _CONTEXT.finditer(t)}
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string())], ["value"])
+
+    # Every value has the empty word too, which thus counts the values.
+    words = F.array_distinct(F.concat(F.array(F.lit("")), F.regexp_extract_all("value", F.lit("[a-z]{3,}"), F.lit(0))))
+    counts = (
+        docs.select("text").mapInArrow(values, "value string").distinct().select(F.explode(words).alias("word"))
+        .where(F.length("word") <= _LONGEST).groupBy("word").count().where(F.col("count") >= LEAST_VALUES)
+    )
+    rows = counts.orderBy(F.desc("count"), "word").limit(max_words + 1).collect()
+    # One of max_words guesses is worth its while only for a word that as large a share of the values has.
+    common = [r.word for r in rows[1:] if r["count"] * max_words >= rows[0]["count"]]
     return {w: k + 1 for k, w in enumerate(dict.fromkeys([*COMMON_WORDS, *common]))}
 
 
