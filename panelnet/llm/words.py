@@ -38,6 +38,18 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def overlapped(runs: np.ndarray, length: int, size: int) -> np.ndarray:
+    """A hash for each run of ``size`` words, from those of all runs of ``length`` words: two that overlap cover a longer one."""
+    while length < size:
+        step = min(length, size - length)
+        if len(runs) <= step:
+            return runs[:0]
+        out = (runs[:-step] ^ np.uint64(size)) * _STEP
+        out = (out ^ (out >> np.uint64(31)) ^ runs[step:]) * _STEP
+        runs, length = out ^ (out >> np.uint64(31)), length + step
+    return runs
+
+
 def window_minima(values: np.ndarray, size: int) -> np.ndarray:
     """The least of each ``size`` consecutive values."""
     span = 1
