@@ -170,8 +170,11 @@ def train(labelled: DataFrame, max_curve_rows: int = 20_000) -> Callable[[DataFr
     spark = labelled.sparkSession
     ship_package(spark)
     sure = labelled.select("text", F.col("label").cast("int").alias("label")).where("label in (0, 1)")
-    dealt = F.pmod(F.xxhash64("text"), F.lit(5))
-    sure = stage(sure.withColumn("for_curve", dealt == 0), "labelled")
+    # Up to a fifth of the texts is for the curve, and no more than it uses.
+    turn = F.when(F.pmod(F.xxhash64("text"), F.lit(5)) == 0, F.xxhash64("text", F.lit(1)))
+    sure = stage(sure.withColumn("turn", turn), "labelled")
+    last = sure.where("turn is not null").select("turn").orderBy("turn").limit(max_curve_rows).agg(F.max("turn")).first()[0]
+    sure = sure.withColumn("for_curve", F.coalesce(F.col("turn") <= F.lit(last).cast("long"), F.lit(False)))
     by_run, by_context = _ratios(stage(_letter_counts(sure.where("not for_curve")), "letters"))
     tables = spark.sparkContext.broadcast((_table(by_run), _table(by_context)))
 
@@ -181,7 +184,7 @@ def train(labelled: DataFrame, max_curve_rows: int = 20_000) -> Callable[[DataFr
             found = [_evidence(ratios, t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.list_(pa.float64()))], ["label", "evidence"])
 
-    sample = sure.where("for_curve").orderBy(F.xxhash64("text", F.lit(1))).limit(max_curve_rows)
+    sample = sure.where("for_curve").orderBy("turn").limit(max_curve_rows)
     rows = sample.select("text", "label").mapInArrow(weigh, "label int, evidence array<double>").collect()
     x = np.array([r.evidence for r in rows]).reshape(-1, 1 + len(PEAKS))
     scale = np.maximum(x.std(axis=0), 1e-9) if len(x) else np.ones(x.shape[1])
