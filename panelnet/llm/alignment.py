@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache, reduce
 from hashlib import sha256
@@ -33,7 +34,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from panelnet.llm.token_files import slices
-from panelnet.llm.tokens import _BYTE_SIGNS, _SPACE, default_tokenizer
+from panelnet.llm.tokens import _BYTE_SIGNS, _SPACE, _SPACES_MEET, default_tokenizer
 from panelnet.session import ship_package, stage
 
 #: Characters of a range.  Shorter texts are a single one.
@@ -52,6 +53,13 @@ _CUT = re.compile(f"(?<=[^{_SPACE}])[ \\n]")
 _WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+(?:(?![ \\n])[{_SPACE}]+[^{_SPACE}]*)*|[{_SPACE}]+")
 
 
+def split_words(text: str) -> list[str]:
+    """The words of ``text``, each with the white space before it."""
+    if "\0" in text or _SPACES_MEET.search(text):
+        return _WORD.findall(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n").removeprefix("\0").split("\0")  # the same, but faster
+
+
 def default_pieces() -> str:
     """Path of the piece model in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -84,7 +92,7 @@ class Aligner(dict):
     ``limit`` bounds the memory: a full dictionary is emptied and fills again.
     """
 
-    def __init__(self, first: str, second: str, limit: int = 300_000) -> None:
+    def __init__(self, first: str, second: str, limit: int = 450_000) -> None:
         super().__init__()
         self._limit, self._first, self._second = limit, Tokenizer.from_file(first), SentencePieceProcessor(model_file=second)
         self._first.encode_special_tokens = True  # their strings in a text are ordinary text
@@ -96,6 +104,7 @@ class Aligner(dict):
             {i: t.translate(back).encode("latin-1", "replace") for t, i in self._first.get_vocab().items()},
             [bytes([int(p[3:5], 16)]) if self._second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)],
         )
+        self.sizes = {i: len(t) for i, t in self.bytes[0].items()}, list(map(len, self.bytes[1]))
         self._space = self._second.piece_to_id("▁")
         self._signs = {s: self._entry(s.encode(), self._first.encode(s, add_special_tokens=False).ids, [self._second.piece_to_id(s)]) for s in ",."}
 
@@ -110,19 +119,26 @@ class Aligner(dict):
         return first, self._second.encode(word)[1:]
 
     def ends(self, ids: Sequence[int], which: int) -> list[int]:
-        table, at = self.bytes[which], 0
-        return [at := at + len(table[i]) for i in ids]
+        sizes, at = self.sizes[which], 0
+        return [at := at + sizes[i] for i in ids]
 
     def align(self, first: Sequence[int], second: Sequence[int]) -> tuple[str, list[int]]:
         """The groups of ids that cover the same bytes from start to end, and the codes of all linked pairs."""
-        ends, others = self.ends(first, 0), self.ends(second, 1)
-        groups, codes, i, j, a, b = [], [], 0, 0, 0, 0
+        (sizes, others), groups, codes = self.sizes, [], []
+        i = j = a = b = x = y = 0  # x and y: where the tokens i and j end, counted from the last common end
         while i < len(first):
+            x, y = x or sizes[first[i]], y or others[second[j]]
             codes.append(first[i] * IDS + second[j])
-            x, y = ends[i], others[j]
-            i, j = i + (x <= y), j + (y <= x)
-            if x == y:
-                groups.append(f"{','.join(map(str, first[a:i]))}|{','.join(map(str, second[b:j]))}")
+            if x < y:
+                i += 1
+                x += sizes[first[i]]
+            elif y < x:
+                j += 1
+                y += others[second[j]]
+            else:
+                i, j, x, y = i + 1, j + 1, 0, 0
+                alone = i - a == j - b == 1
+                groups.append(f"{first[a]}|{second[b]}" if alone else f"{','.join(map(str, first[a:i]))}|{','.join(map(str, second[b:j]))}")
                 a, b = i, j
         return ";".join(groups), codes
 
@@ -130,7 +146,7 @@ class Aligner(dict):
         if b"".join(map(self.bytes[0].__getitem__, first)) != data or b"".join(map(self.bytes[1].__getitem__, second)) != data:
             return None
         groups, codes = self.align(first, second)
-        return groups, np.array(codes, np.int64).tobytes(), len(first), len(second)
+        return groups, array("q", codes).tobytes(), len(first), len(second)
 
     def __missing__(self, word: str) -> tuple[str, bytes, int, int] | None:
         if word[-1] in self._signs and word[-2:-1].isalpha():  # no token joins a letter and such a sign
@@ -188,7 +204,7 @@ class Aligner(dict):
 
     def range(self, text: str, lead: int, rest: int) -> Fragment | None:
         """The fragment of ``text``, whole words, without the first ``lead`` and the last ``rest`` bytes."""
-        first, *middle = _WORD.findall(text)
+        first, *middle = split_words(text)
         last = middle.pop() if middle and rest else ""
         if not lead and not (rest and not last):
             parts = [self.words([first, *middle])]
@@ -315,7 +331,7 @@ def aligned(docs: DataFrame, first: str | None = None, second: str | None = None
         known, blocks = aligner(*tokenizers), _block(0)
         block = next(blocks)
         for batch in slices(batches, 100):
-            fragments = [known.words(_WORD.findall(" " + text)) if text else None for text in batch.column("text").to_pylist()]
+            fragments = [known.words(split_words(" " + text)) if text else None for text in batch.column("text").to_pylist()]
             yield _batch(batch.column("doc_id"), fragments, block)
             block = blocks.send(sum(len(f.codes) for f in fragments if f))
 
