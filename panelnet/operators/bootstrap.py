@@ -12,6 +12,7 @@ least-squares parameters come from the same moments.  Only model-sized tables
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,7 @@ from ..session import ship_package, stage
 from . import arcs, gaussian, moments, structure
 
 SEED = 20_170_101
-GRAPH_SCHEMA = "replicate INT, src STRING, dst STRING"
+GRAPH_SCHEMA = "algorithm STRING, replicate INT, src STRING, dst STRING"
 STRENGTH_SCHEMA = "src STRING, dst STRING, strength DOUBLE, direction DOUBLE"
 
 
@@ -52,23 +53,38 @@ def moments_merge(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def learn_graphs(mom: DataFrame, nodes: list[str], required, forbidden, algorithm: str, replicates: int) -> DataFrame:
-    """One structure per replicate, each searched in its own task: ``(replicate, src, dst)``."""
-    if algorithm not in structure.ALGORITHMS:
-        raise ValueError(f"unknown structure learning algorithm {algorithm!r}; use one of {structure.ALGORITHMS}")
+def learn_graph_sets(mom: DataFrame, nodes: list[str], required, forbidden, algorithms: Sequence[str], replicates: int) -> DataFrame:
+    """One structure per algorithm and replicate, each searched in its own task: ``(algorithm, replicate, src, dst)``.
+
+    The data's own graph (replicate 0) is acyclic if the algorithm's score makes it so.  A
+    resample's graph has both directions of an edge that its data leave open.
+    """
+    for algorithm in algorithms:
+        check_algorithm(algorithm)
     p = len(nodes)
 
     def search(pdf: pd.DataFrame) -> pd.DataFrame:
         rows = []
         for r in pdf.itertuples():
             m2 = np.asarray(r.m2, dtype=float).reshape(p, p)
-            for s, d in structure.learn(algorithm, r.n, m2, nodes, required, forbidden):
-                rows.append((int(r.replicate), s, d))
-        return pd.DataFrame(rows, columns=["replicate", "src", "dst"])
+            for s, d in structure.learn(r.algorithm, r.n, m2, nodes, required, forbidden, equivalent=r.replicate > 0):
+                rows.append((r.algorithm, int(r.replicate), s, d))
+        return pd.DataFrame(rows, columns=["algorithm", "replicate", "src", "dst"])
 
     ship_package(mom.sparkSession)
-    spread = mom.repartition(replicates + 1, "replicate")
-    return spread.groupBy("replicate").applyInPandas(search, GRAPH_SCHEMA)
+    each = mom.withColumn("algorithm", F.explode(F.array(*map(F.lit, algorithms))))
+    spread = each.repartition(len(algorithms) * (replicates + 1), "algorithm", "replicate")
+    return spread.groupBy("algorithm", "replicate").applyInPandas(search, GRAPH_SCHEMA)
+
+
+def learn_graphs(mom: DataFrame, nodes: list[str], required, forbidden, algorithm: str, replicates: int) -> DataFrame:
+    """The structures of one algorithm: ``(replicate, src, dst)``."""
+    return learn_graph_sets(mom, nodes, required, forbidden, [algorithm], replicates).drop("algorithm")
+
+
+def check_algorithm(algorithm: str) -> None:
+    if algorithm not in structure.ALGORITHMS:
+        raise ValueError(f"unknown structure learning algorithm {algorithm!r}; use one of {structure.ALGORITHMS}")
 
 
 def strength_table(spark: SparkSession, graph_rows: DataFrame, nodes: list[str], replicates: int) -> DataFrame:
@@ -165,17 +181,23 @@ class NetworkLearner:
     """
 
     def __init__(self, algorithm: str = structure.TABU, replicates: int = 100, seed: int = SEED, id_col: str = "report_id"):
-        if algorithm not in structure.ALGORITHMS:
-            raise ValueError(f"unknown structure learning algorithm {algorithm!r}; use one of {structure.ALGORITHMS}")
+        check_algorithm(algorithm)
         self.algorithm, self.replicates, self.seed, self.id_col = algorithm, replicates, seed, id_col
 
     def fit(self, table: DataFrame, nodes: list[str], required=(), forbidden=()) -> LearnedNetwork:
-        spark = table.sparkSession
+        return self.fit_each([self.algorithm], table, nodes, required, forbidden)[self.algorithm]
+
+    def fit_each(self, algorithms: Sequence[str], table: DataFrame, nodes: list[str], required=(), forbidden=()) -> dict[str, LearnedNetwork]:
+        """A network by each of ``algorithms``, all from one scan and the same resamples."""
         data = table.select(self.id_col, *nodes).withColumnRenamed(self.id_col, "report_id")
         mom = stage(replicate_moments(data, nodes, self.replicates, self.seed), "moments")
         graph_rows = stage(
-            learn_graphs(mom, nodes, list(required), list(forbidden), self.algorithm, self.replicates), "graphs"
+            learn_graph_sets(mom, nodes, list(required), list(forbidden), algorithms, self.replicates), "graphs"
         )
+        return {a: self._average(mom, graph_rows.where(F.col("algorithm") == a).drop("algorithm"), nodes) for a in algorithms}
+
+    def _average(self, mom: DataFrame, graph_rows: DataFrame, nodes: list[str]) -> LearnedNetwork:
+        spark = mom.sparkSession
         strengths = stage(strength_table(spark, graph_rows, nodes, self.replicates), "strengths")
         threshold = float(threshold_of(strengths).first().threshold)
         averaged = consensus(spark, strengths, threshold)

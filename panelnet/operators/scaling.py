@@ -92,8 +92,8 @@ def apply(df: DataFrame, stats: dict[str, Stats], method: str = MIN_MAX) -> Data
 
 
 def fit_missing(df: DataFrame, stats: dict[str, Stats], nodes: list[str]) -> dict[str, Stats]:
-    """Stored statistics, completed by fitting on ``df`` the nodes that have none."""
-    missing = [n for n in nodes if n not in stats]
+    """Stored statistics, completed by fitting on ``df`` the nodes that have none, or had no values so far."""
+    missing = [n for n in nodes if n not in stats or stats[n].min is None]
     if not missing:
         return dict(stats)
-    return {**as_dict(fit(df, missing)), **stats}
+    return {**stats, **as_dict(fit(df, missing))}

@@ -111,6 +111,11 @@ def with_fraud_probabilities(df: DataFrame, model: RegressionModel, keep, rel_to
     v = F.col(model.target)
     law = df.select(*keep, v.alias("_v"), conditional_mean(model).alias("_mu"),
                     F.sqrt(conditional_var(model)).alias("_sd"))
+    return law_probabilities(law, keep, rel_tol, digits)
+
+
+def law_probabilities(law: DataFrame, keep, rel_tol: float = 0.05, digits: int = 3) -> DataFrame:
+    """``with_fraud_probabilities`` of rows that bring their value ``_v`` and its normal law (``_mu``, ``_sd``)."""
     half = F.lit(rel_tol) * F.abs(F.col("_v"))
     bounds = law.select(
         *keep, "_v",

@@ -8,7 +8,7 @@ per bootstrap replicate in its own task (see ``panelnet.plans.learning``).
 Score-based search (hill climbing, tabu) maximises the Gaussian BIC
 ``sum_j -n/2 (ln(2 pi RSS_j / n) + 1) - (|P_j| + 2)/2 ln n``.  Constraint-based
 search (the IAMB family) grows and shrinks Markov blankets with Fisher-z tests of
-partial correlations, then orients colliders.  Both keep required arcs and never
+partial correlations, then orients colliders and what follows from them.  Both keep required arcs and never
 add forbidden ones.  Nodes are indexed in text order of their names, so ties
 between equal gains go to the smaller ``(src, dst)`` pair.
 """
@@ -227,6 +227,48 @@ def score_search(
     return best_adj if tabu else adj
 
 
+# -- equivalent graphs --------------------------------------------------------------
+
+
+def equivalence_class(adj: np.ndarray, required: np.ndarray, forbidden: np.ndarray) -> np.ndarray:
+    """The graphs that the data cannot tell from the acyclic graph ``adj``, as one partly directed graph.
+
+    Directions that hold in all such graphs within the constraints stay: those of
+    colliders, of constraints, and what follows from them.  All other edges are set in
+    both directions.
+    """
+    joined = adj | adj.T
+    directed = adj & (required | forbidden.T)
+    for z in range(len(adj)):
+        parents = np.flatnonzero(adj[:, z])
+        apart = ~joined[np.ix_(parents, parents)] & ~np.eye(len(parents), dtype=bool)
+        directed[parents, z] |= apart.any(axis=1)
+    return complete_directions(joined, directed)
+
+
+def complete_directions(joined: np.ndarray, directed: np.ndarray) -> np.ndarray:
+    """Direct each edge of ``joined`` whose other direction would add a collider or a cycle (Meek's rules)."""
+    apart = ~joined & ~np.eye(len(joined), dtype=bool)
+    while True:
+        undirected = joined & ~directed & ~directed.T
+        twice = _reach(directed, directed)
+        found = _reach(directed.T, apart)  # a -> b - c, a and c apart: b -> c
+        found |= twice  # a -> b -> c, a - c: a -> c
+        for a, b in zip(*np.nonzero(undirected & ~found)):
+            beside = undirected[a] & directed[:, b]  # a - c -> b, a - d -> b, c and d apart: a -> b
+            behind = undirected[a] & twice[:, b] & apart[:, b]  # a - d -> c -> b, a and c joined, d and b apart: a -> b
+            found[a, b] = apart[np.ix_(beside, beside)].any() or directed[np.ix_(behind, joined[a] & directed[:, b])].any()
+        found &= undirected & ~found.T
+        if not found.any():
+            return directed | undirected
+        directed = directed | found
+
+
+def _reach(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Pairs that a step of ``first`` and then one of ``second`` join."""
+    return first.astype(int) @ second.astype(int) > 0
+
+
 # -- constraint-based search ------------------------------------------------------
 
 
@@ -338,14 +380,16 @@ def blanket_search(test: PartialCorrelation, p: int, required: np.ndarray, forbi
     out |= required
     out[required.T & ~required] = False
     np.fill_diagonal(out, False)
-    return out
+    return complete_directions(out | out.T, out & ~out.T)
 
 
-def learn(algorithm: str, n: float, m2: np.ndarray, names: list[str], required_arcs, forbidden_arcs, alpha: float = 0.05) -> list[tuple[str, str]]:
+def learn(algorithm: str, n: float, m2: np.ndarray, names: list[str], required_arcs, forbidden_arcs, alpha: float = 0.05,
+          equivalent: bool = False) -> list[tuple[str, str]]:
     """Learn a structure over ``names`` (any order) from one replicate's moments.
 
-    Returns ``(src, dst)`` arcs; the IAMB family may return an undirected edge as
-    both of its directions.
+    Returns ``(src, dst)`` arcs.  An undirected edge comes as both of its directions:
+    the IAMB family may leave some, and so does the score if ``equivalent`` asks for
+    the class of graphs that it rates alike.
     """
     if algorithm not in ALGORITHMS:
         raise ValueError(f"unknown structure learning algorithm {algorithm!r}; use one of {ALGORITHMS}")
@@ -358,6 +402,8 @@ def learn(algorithm: str, n: float, m2: np.ndarray, names: list[str], required_a
     forbidden = _masks(p, index, forbidden_arcs) & ~required
     if algorithm in (HC, TABU):
         adj = score_search(BicScorer(n, m2s), p, required, forbidden, tabu=algorithm == TABU)
+        if equivalent:
+            adj = equivalence_class(adj, required, forbidden)
     else:
         adj = blanket_search(PartialCorrelation(n, m2s, alpha), p, required, forbidden, algorithm)
     src, dst = np.nonzero(adj)

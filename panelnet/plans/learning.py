@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 from datetime import datetime, timezone
+from functools import reduce
 
 import numpy as np
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import arcs, encoding, gaussian, graphs, moments, scaling, stats, structure
-from ..operators.bootstrap import NetworkLearner, directed_only, learn_graphs, replicate_moments, threshold_of
+from ..operators.bootstrap import LearnedNetwork, NetworkLearner, directed_only, learn_graphs, replicate_moments, threshold_of
 from ..session import new_run_dir, stage
 from ..sources.store import TableStore
 from . import common, features, network
@@ -42,11 +43,11 @@ def learning_data(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[s
     return learning_data_of(features.training_base(spark, data_dir))
 
 
-def learning_data_of(base: DataFrame) -> tuple[DataFrame, list[str], dict]:
-    """``learning_data`` of already built complete windows."""
+def learning_data_of(base: DataFrame, dictionary: DataFrame | None = None) -> tuple[DataFrame, list[str], dict]:
+    """``learning_data`` of already built complete windows, and of their sector ``dictionary`` if there is one."""
     fitted = scaling.as_dict(scaling.fit(base, SPEC.numeric_nodes))
     scaled = scaling.apply(base, fitted, scaling.MIN_MAX)
-    coded = encoding.encode(scaled, features.sector_dictionary(base), list(SPEC.static_discrete))
+    coded = encoding.encode(scaled, dictionary or features.sector_dictionary(base), list(SPEC.static_discrete))
     usable = [
         n for n in SPEC.numeric_nodes
         if fitted[n].min is not None and fitted[n].max is not None and fitted[n].max > fitted[n].min
@@ -64,18 +65,32 @@ def constraint_lists(spark: SparkSession, data_dir: str, complete: DataFrame | N
 # -- one run ------------------------------------------------------------------------
 
 
+class Training:
+    """What every learner starts from: the windows, their scaling and sector codes, and the arc constraints."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, complete: DataFrame | None = None):
+        """``complete`` are the windows to train on, by default all complete ones."""
+        self.started = time.monotonic()
+        base = features.training_base(spark, data_dir) if complete is None else complete
+        self.dictionary = stage(features.sector_dictionary(base), "sector_dictionary")
+        self.data, self.nodes, self.fitted = learning_data_of(base, self.dictionary)
+        self.required, self.forbidden = constraint_lists(spark, data_dir, base)
+
+
 class Bootstrap:
     """One training run on the filing windows, each piece built once and reused."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, replicates: int = REPLICATES, algorithm: str = structure.TABU):
+    def __init__(self, spark: SparkSession, data_dir: str, replicates: int = REPLICATES, algorithm: str = structure.TABU,
+                 training: Training | None = None, learned: LearnedNetwork | None = None):
+        """Learns from ``training``, or takes over what has been ``learned`` from it."""
         self.spark = spark
-        self.started = time.monotonic()
         self.replicates = replicates
         self.algorithm = algorithm
-        base = features.training_base(spark, data_dir)
-        self.data, self.nodes, self.fitted = learning_data_of(base)
-        self.required, self.forbidden = constraint_lists(spark, data_dir, base)
-        learned = NetworkLearner(algorithm, replicates).fit(self.data, self.nodes, self.required, self.forbidden)
+        training = training or Training(spark, data_dir)
+        self.started, self.dictionary = training.started, training.dictionary
+        self.data, self.nodes, self.fitted = training.data, training.nodes, training.fitted
+        self.required, self.forbidden = training.required, training.forbidden
+        learned = learned or NetworkLearner(algorithm, replicates).fit(self.data, self.nodes, self.required, self.forbidden)
         self.learned = learned
         self.moments, self.graphs, self.strengths = learned.moments, learned.graphs, learned.strengths
         self.threshold, self.averaged, self.directed = learned.threshold, learned.averaged, learned.directed
@@ -93,8 +108,8 @@ class Bootstrap:
 class StoredModel:
     """A model written by ``train_network``, read back instead of trained again.
 
-    It offers what scoring and summaries use: the fitted parameters, the scaling,
-    the learned nodes, the strength table, threshold and averaged arcs.
+    It offers what scoring and summaries use: the fitted parameters, the scaling, the
+    sector codes, the learned nodes, the strength table, threshold and averaged arcs.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, model_dir: str):
@@ -103,6 +118,7 @@ class StoredModel:
         self._fits = gaussian.fits_from_rows([tuple(r) for r in store.read("parameters").collect()])
         self.nodes = sorted(self._fits)
         self.fitted = scaling.as_dict(store.read("normalizers"))
+        self.dictionary = store.read("sector_dictionary")
         self.strengths = store.read("arc_strength")
         self.threshold = float(store.read("strength_threshold").first().threshold)
         self.averaged = store.read("averaged_arcs")
@@ -113,7 +129,9 @@ class StoredModel:
 
     @property
     def data(self) -> DataFrame:
-        return learning_data(self.spark, self._data_dir)[0]
+        """Today's complete windows in the model's own scale and sector codes."""
+        scaled = scaling.apply(features.training_base(self.spark, self._data_dir), self.fitted, scaling.MIN_MAX)
+        return encoding.encode(scaled, self.dictionary, list(SPEC.static_discrete))
 
 
 MODEL_DIR_SETTING = "panelnet.model.dir"
@@ -211,6 +229,7 @@ def write_model(boot: Bootstrap, store: TableStore) -> None:
     node_params = [(n, float(f.intercept), float(f.sigma)) for n, f in fits.items()]
     store.write("node_params", spark.createDataFrame(node_params, "node STRING, intercept DOUBLE, sigma DOUBLE"))
     store.write("normalizers", scaling.to_frame(spark, boot.fitted))
+    store.write("sector_dictionary", boot.dictionary)
     seconds = time.monotonic() - boot.started
     n_rows = boot.data_moments().n
     meta = [(datetime.now(timezone.utc), float(seconds), float(n_rows), boot.replicates, boot.algorithm)]
@@ -232,9 +251,11 @@ def _target_arcs(directed: DataFrame, node_table: DataFrame, target: str) -> Dat
 def strength_frame(boot: Bootstrap, node_table: DataFrame, target: str = TARGET_VARIABLE) -> DataFrame:
     arcs_s = boot.directed.select("src", "dst", "strength")
     target_arcs = _target_arcs(boot.directed, node_table, target).join(arcs_s, ["src", "dst"])
-    overall = arcs_s.agg(F.count(F.lit(1)).alias("total_arc"), F.avg("strength").alias("arc_strength_mean"))
+    # Sums of decimals don't depend on the order of the rows, so equal tables give equal means.
+    mean = F.avg(F.col("strength").cast("decimal(20,15)")).cast("double")
+    overall = arcs_s.agg(F.count(F.lit(1)).alias("total_arc"), mean.alias("arc_strength_mean"))
     around = target_arcs.agg(
-        F.count(F.lit(1)).alias("total_target_arc"), F.avg("strength").alias("target_arc_strength_mean")
+        F.count(F.lit(1)).alias("total_target_arc"), mean.alias("target_arc_strength_mean")
     )
     return overall.crossJoin(around)
 
@@ -248,17 +269,19 @@ def strength_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_summary(spark: SparkSession, data_dir: str, target: str = TARGET_NODE) -> DataFrame:
     """Key figures of a trained model: residuals, arcs, strengths, blanket and
     neighbour sizes, and the strength threshold, in one row."""
-    boot = trained(spark, data_dir)
-    fits = boot.fits()
-    data = boot.data
-    f = fits[target]
+    return summary_frame(trained(spark, data_dir), network.node_table(spark, data_dir), target)
+
+
+def summary_frame(boot: Bootstrap | StoredModel, node_table: DataFrame, target: str = TARGET_NODE) -> DataFrame:
+    """The row of `model_summary` for one model."""
+    spark, data = boot.spark, boot.data
+    f = boot.fits()[target]
     pred = F.lit(float(f.intercept))
     for p, b in zip(f.parents, f.slopes):
         pred = pred + F.lit(float(b)) * F.col(p)
     resid = data.agg(
         F.avg(F.col(target) - pred).alias("residual_mean"), F.stddev_samp(F.col(target) - pred).alias("residual_sd")
     )
-    node_table = network.node_table(spark, data_dir)
     learned = node_table.where(F.col("node").isin(*boot.nodes)).select("node")
     directed = boot.directed.select("src", "dst")
     parts = [
@@ -273,3 +296,24 @@ def model_summary(spark: SparkSession, data_dir: str, target: str = TARGET_NODE)
     for p in parts[1:]:
         out = out.crossJoin(p)
     return out
+
+
+COMPARED = (structure.TABU, structure.HC)
+
+
+def algorithm_comparison_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train with several structure learners at once, store each model and compare their key figures.
+
+    All learners share one scan of the windows and the same resamples; every search of
+    every learner is a task of one job.
+    """
+    training = Training(spark, data_dir)
+    learned = NetworkLearner(replicates=REPLICATES).fit_each(COMPARED, training.data, training.nodes, training.required, training.forbidden)
+    folder, node_table, rows = new_run_dir(spark, "algorithm_comparison_run"), network.node_table(spark, data_dir), []
+    for algorithm, found in learned.items():
+        boot = Bootstrap(spark, data_dir, REPLICATES, algorithm, training, found)
+        write_model(boot, TableStore(spark, f"{folder}/{algorithm}"))
+        rows.append(summary_frame(boot, node_table).select(F.lit(algorithm).alias("algorithm"), "*"))
+    store = TableStore(spark, folder)
+    store.write("comparison", reduce(DataFrame.unionByName, rows))
+    return store.read("comparison")

@@ -112,9 +112,8 @@ def sector_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     joint = gaussian.joint(boot.fits())
     fitted = boot.fitted
     targets = [n for n in SPEC.last_layer_nodes if n in boot.nodes]
-    dictionary = features.sector_dictionary(complete)
     # One row per sector and indicator: the dictionary size times the node count.
-    rows = dictionary.select(
+    rows = boot.dictionary.select(
         F.col("level").alias("sector_code"), "code", F.explode(F.array(*[F.lit(t) for t in targets])).alias("node")
     )
 
@@ -168,8 +167,8 @@ def sector_probability(spark: SparkSession, data_dir: str, excepted: Collection[
     joint = gaussian.joint(boot.fits())
     fitted = boot.fitted
     nodes = [n for n in sector.NODES if n in boot.nodes and n not in excepted]
-    peered, complete = sector.peered_reports(spark, data_dir)
-    peered = encoding.with_code(peered, features.sector_dictionary(complete), SECTOR_NODE, "_code")
+    peered, _ = sector.peered_reports(spark, data_dir)
+    peered = encoding.with_code(peered, boot.dictionary, SECTOR_NODE, "_code")
     k = len(features.PEER_PROBS)
     cols = [F.col("report_id"), F.col("_code").cast("double").alias("_code")]
     for n in nodes:

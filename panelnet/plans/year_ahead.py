@@ -1,52 +1,25 @@
 """Year-ahead scores: each later-year indicator against what the network expects from
 the same report's earlier-year figures.
 
-Under the known-structure network the later-year nodes given the earlier-year
-ones are normal, with a mean linear in whichever earlier-year values are present
-and a variance that depends only on which are missing.  The reports are tagged
-with their missing-value pattern (a bit mask); one coefficient set is derived per
-distinct pattern -- at most ``2^16`` of them, in practice a handful -- and joined
-to the reports after a size check, so scoring every report is a join and a
-projection, with no Python per report.
+Under the known-structure network the later-year nodes given the earlier-year ones
+are normal, with one law for each pattern of missing values (see
+``panelnet.operators.conditional``).  Scoring is a join by pattern and a projection,
+with no Python per report.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import normal
-from ..operators import gaussian, scoring
-from ..session import stage
+from ..operators import conditional, gaussian, scoring
 from . import common, features, model
 
 SPEC = common.SPEC
 EVIDENCE = [SPEC.node(v, 1) for v in SPEC.dynamic]
 TARGETS = [SPEC.node(v, 2) for v in SPEC.dynamic]
 PROFILE_PROBS = (1 / 10001, 0.25, 0.5, 0.75, 10000 / 10001)
-COEFFICIENT_SCHEMA = "mask BIGINT, node STRING, intercept DOUBLE, slopes ARRAY<DOUBLE>, sd DOUBLE"
-
-
-def missing_mask(columns) -> F.Column:
-    """Bit i set when ``columns[i]`` is null."""
-    mask = F.lit(0).cast("long")
-    for i, c in enumerate(columns):
-        mask = mask + F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
-    return mask
-
-
-def coefficients(joint: gaussian.JointNormal, masks: list[int]) -> list[tuple]:
-    """Per pattern and target: ``mean = intercept + slopes . evidence`` (missing
-    evidence has slope 0) and the conditional sd."""
-    rows = []
-    for mask in masks:
-        present = [e for i, e in enumerate(EVIDENCE) if not (mask >> i) & 1]
-        for t in TARGETS:
-            a, b, var = joint.condition(t, present)
-            slopes = dict(zip(present, np.atleast_1d(b).tolist()))
-            rows.append((int(mask), t, float(a), [float(slopes.get(e, 0.0)) for e in EVIDENCE], float(np.sqrt(var))))
-    return rows
 
 
 def year_ahead_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,15 +30,13 @@ def year_ahead_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     reports, complete = features.scoring_base(spark, data_dir)
     fits, _, _ = model.fit_known(spark, data_dir, complete)
     joint = gaussian.joint(fits)
-    tagged = reports.select("report_id", *EVIDENCE, *TARGETS, missing_mask(EVIDENCE).alias("mask"))
-    # Distinct patterns of 16 flags: at most 65,536 rows whatever the data size.
-    masks = [int(r.mask) for r in tagged.select("mask").distinct().collect()]
-    coef = stage(spark.createDataFrame(coefficients(joint, masks), COEFFICIENT_SCHEMA), "year_ahead_coefficients")
+    tagged = reports.select("report_id", *EVIDENCE, *TARGETS, conditional.missing_mask(EVIDENCE).alias("mask"))
+    laws = conditional.laws(tagged, joint, TARGETS, EVIDENCE)
     long = tagged.select(
         "report_id", "mask", F.array(*[F.coalesce(F.col(e), F.lit(0.0)) for e in EVIDENCE]).alias("_x"),
         F.explode(F.array(*[F.struct(F.lit(t).alias("node"), F.col(t).alias("value")) for t in TARGETS])).alias("_t"),
     ).select("report_id", "mask", "_x", "_t.node", "_t.value")
-    joined = long.join(coef, ["mask", "node"])
+    joined = long.join(laws, ["mask", "node"])
     mean = F.col("intercept") + F.aggregate(
         F.zip_with("slopes", "_x", lambda b, x: b * x), F.lit(0.0), lambda acc, v: acc + v
     )

@@ -1,5 +1,7 @@
 """Structure learning: planted graphs, constraint laws, bootstrap summaries."""
 
+import itertools
+
 import numpy as np
 import pytest
 
@@ -40,6 +42,53 @@ def test_blanket_search_finds_the_skeleton_and_collider(algorithm):
     assert ("x2", "x3") in arcs and ("x3", "x2") not in arcs
 
 
+def all_equivalent(adj, required, forbidden):
+    """By trying every direction of every edge: which directions occur among acyclic graphs with the same colliders."""
+    def colliders(g):
+        p = len(g)
+        return {(x, z, y) for z in range(p) for x in range(p) for y in range(x) if g[x, z] and g[y, z] and not g[x, y] and not g[y, x]}
+
+    edges, found = list(zip(*np.nonzero(adj))), np.zeros_like(adj)
+    for flips in itertools.product([False, True], repeat=len(edges)):
+        g = np.zeros_like(adj)
+        for (a, b), flip in zip(edges, flips):
+            g[(b, a) if flip else (a, b)] = True
+        if structure.is_acyclic(g) and colliders(g) == colliders(adj) and not (required & ~g).any() and not (forbidden & g).any():
+            found |= g
+    return found
+
+
+def test_equivalence_class_has_the_directions_that_occur():
+    rng = np.random.default_rng(4)
+    for _ in range(150):
+        order = rng.permutation(5)
+        adj = np.triu(rng.random((5, 5)) < rng.choice([0.3, 0.6, 0.9]), 1)[np.ix_(order, order)]
+        required = adj & (rng.random((5, 5)) < 0.15)
+        forbidden = ~adj & (rng.random((5, 5)) < 0.15)
+        assert (structure.equivalence_class(adj, required, forbidden) == all_equivalent(adj, required, forbidden)).all()
+
+
+def test_directions_of_a_chain_stay_open_and_those_of_a_collider_do_not(spark):
+    rng = np.random.default_rng(3)
+    a, c = rng.normal(size=(2, 2000))
+    chain, collider = a + rng.normal(size=2000), a + c + rng.normal(size=2000)
+
+    def learned(b, c, required=(), forbidden=()):
+        rows = [(f"r{i}", *map(float, v)) for i, v in enumerate(zip(a, b, c))]
+        df = spark.createDataFrame(rows, "report_id STRING, a DOUBLE, b DOUBLE, c DOUBLE")
+        net = bootstrap.NetworkLearner(replicates=20).fit(df, list("abc"), required, forbidden)
+        strengths = {(r.src, r.dst): r.direction for r in net.strengths.where("strength = 1").collect()}
+        return strengths, {(r.src, r.dst) for r in net.directed.collect()}
+
+    after = chain + rng.normal(size=2000)
+    strengths, directed = learned(chain, after)
+    assert set(strengths.values()) == {0.5} and {("a", "b"), ("b", "c")} <= set(strengths) and not directed
+    strengths, directed = learned(chain, after, required=[("b", "a")])
+    assert strengths["b", "a"] == 1.0 and ("b", "a") in directed
+    strengths, directed = learned(collider, c, forbidden=[("a", "c"), ("c", "a")])
+    assert strengths["a", "b"] == strengths["c", "b"] == 1.0 and directed == {("a", "b"), ("c", "b")}
+
+
 def test_constraints_hold():
     x = planted()
     required, forbidden = [("x5", "x4")], [("x1", "x3"), ("x3", "x1")]
