@@ -112,6 +112,15 @@ def valid_arcs(rules: DataFrame, n: DataFrame, lists=(WHITELIST, BLACKLIST)) ->
     return picked.select("list_name", "src", "dst").distinct()
 
 
+def with_reason(rows: DataFrame, n: DataFrame) -> DataFrame:
+    """Arcs with the ``reason`` why they can't be used: a loop, or an end that names no node exactly; null if they can."""
+    names = n.select("node").distinct()
+    ends = [F.broadcast(names.select(F.col("node").alias(f"_{end}"))) for end in ARC_COLUMNS]
+    known = rows.join(ends[0], F.col("src") == F.col("_src"), "left").join(ends[1], F.col("dst") == F.col("_dst"), "left")
+    reason = F.when(F.col("src") == F.col("dst"), "loop").when(F.col("_src").isNull() | F.col("_dst").isNull(), "unknown node")
+    return known.select(*rows.columns, reason.alias("reason"))
+
+
 def arc_list(valid: DataFrame, name: str) -> DataFrame:
     return valid.where(F.col("list_name") == name).select(*ARC_COLUMNS).distinct()
 
