@@ -97,88 +97,22 @@ class TableStore:
         entry.coalesce(1).write.mode("append").parquet(self.path(name) + "/_log")
 
 
-class UpsertTable:
-    """A keyed table kept current by micro-batches, stored as plain Parquet.
-
-    Each micro-batch writes the new versions of the keys it changed to
-    ``<root>/batch=<id>/bucket=<b>/`` and then a commit marker; a batch that is run
-    again after a failure overwrites its own folder, so nothing is duplicated.  A
-    read takes, per key, the row of the newest committed batch (merge on read).
-    Rows are bucketed by a hash of ``bucket_key`` so that a reader interested in a
-    few keys reads only their buckets; ``compact`` folds everything committed so
-    far into one snapshot so later reads start from it.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, key: list[str], bucket_key: str | None = None, buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.key = list(key)
-        self.bucket_key = bucket_key or self.key[0]
-        self.buckets = buckets
+class BatchTable:
+    """A keyed table kept current by micro-batches: plain Parquet, one folder for each batch id.
 
-    def bucket_of(self, column=None):
-        col = F.col(self.bucket_key) if column is None else column
-        return F.pmod(F.xxhash64(col), F.lit(self.buckets)).cast("int")
-
-    def _marker_root(self) -> str:
-        return f"{self.root}/_committed"
+    A batch holds the new rows of the keys that it changed.  A batch that is run again
+    after a failure overwrites its own folder only, so nothing is lost or applied twice.
+    """
 
-    def _snapshot_root(self) -> str:
-        return f"{self.root}/_snapshots"
+    def __init__(self, spark: SparkSession, root: str, key: list[str]):
+        self.spark, self.root, self.key = spark, root.rstrip("/"), list(key)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        bucketed = df.withColumn("bucket", self.bucket_of())
-        path = f"{self.root}/batch={batch_id:012d}"
-        bucketed.write.mode("overwrite").partitionBy("bucket").parquet(path)
-        # A batch without rows has no files, and readers leave it out.
-        has_rows = not self.spark.read.schema("bucket INT").parquet(path).isEmpty()
-        marker = self.spark.createDataFrame([(int(batch_id), has_rows)], "batch_id BIGINT, has_rows BOOLEAN")
-        marker.coalesce(1).write.mode("overwrite").parquet(f"{self._marker_root()}/batch={batch_id:012d}")
-
-    def _ids(self, root: str, column: str) -> list[int]:
-        try:
-            rows = self.spark.read.parquet(root).where("has_rows").select(column).distinct().collect()
-        except AnalysisException:
-            return []
-        return sorted(int(r[0]) for r in rows)
-
-    def committed(self) -> list[int]:
-        """Ids of committed batches with rows: one for each micro-batch, so bounded by the run length."""
-        return self._ids(self._marker_root(), "batch_id")
-
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
-        """The current table; with ``buckets``, only the rows of those buckets (their
-        folders alone are listed and read)."""
-        snaps = self._ids(f"{self._snapshot_root()}/_committed", "upto")
-        upto = snaps[-1] if snaps else -1
-        batches = [b for b in self.committed() if b > upto]
-        parts = []
-        if snaps:
-            snap = self.spark.read.parquet(f"{self._snapshot_root()}/upto={upto:012d}")
-            parts.append(snap.withColumn("_batch", F.lit(upto).cast("long")))
-        if batches:
-            # Only the folders of batches after the last snapshot are listed and read.
-            paths = [f"{self.root}/batch={b:012d}" for b in batches]
-            new = self.spark.read.option("basePath", self.root).parquet(*paths)
-            parts.append(new.withColumnRenamed("batch", "_batch").withColumn("_batch", F.col("_batch").cast("long")))
-        if not parts:
-            raise FileNotFoundError(f"upsert table {self.root} has no committed batch")
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        if buckets is not None:
-            rows = rows.where(F.col("bucket").isin([int(b) for b in buckets]))
-        values = [c for c in rows.columns if c not in ("_batch", "bucket")]
-        latest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_r"))
-        return latest.select(*[F.col(f"_r.{c}").alias(c) for c in values])
-
-    def compact(self) -> None:
-        """Write everything committed so far as one snapshot, bucketed like the batches."""
-        done = self.committed()
-        if not done:
-            return
-        snap = self.read().withColumn("bucket", self.bucket_of())
-        snap.write.mode("overwrite").partitionBy("bucket").parquet(f"{self._snapshot_root()}/upto={done[-1]:012d}")
-        # Only now do readers start from it: one that broke off half-way is never read.
-        marker = self.spark.createDataFrame([(done[-1], True)], "upto BIGINT, has_rows BOOLEAN")
-        marker.coalesce(1).write.mode("append").parquet(f"{self._snapshot_root()}/_committed")
+        df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+
+    def read(self) -> DataFrame:
+        """The newest row of every key."""
+        rows = self.spark.read.parquet(self.root)
+        values = [c for c in rows.columns if c != "batch"]
+        latest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*values), "batch").alias("_row"))
+        return latest.select("_row.*")

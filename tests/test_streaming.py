@@ -3,12 +3,14 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from panelnet.plans import features, fraud, ingest, streams
 from panelnet.sources import corrections as corr
 from panelnet.sources import filings
-from panelnet.sources.store import UpsertTable
+from panelnet.sources.store import BatchTable
 from panelnet.streaming import panel as sp
 
 
@@ -40,23 +42,57 @@ def test_upsert_survives_a_restart_and_matches_the_batch_panel(spark, tiny):
     land(raw_f.where(F.col("filed_at") < cut), f_in, 2)
     land(raw_f.limit(50), f_in, 1)
     table = run()
-    assert len(table.committed()) >= 6
+    assert len(os.listdir(table.root)) >= 6
     got = table.read()
     want = ingest.corrected_panel(spark, tiny)
     assert got.select(*want.columns).exceptAll(want).count() == 0
     assert want.exceptAll(got.select(*want.columns)).count() == 0
 
 
-def test_upsert_table_batches_are_idempotent(spark):
-    root = tempfile.mkdtemp(prefix="upsert-test-")
-    t = UpsertTable(spark, root, ["k"])
-    t.write_batch(spark.createDataFrame([(1, "a"), (2, "b")], "k INT, v STRING"), 0)
-    t.write_batch(spark.createDataFrame([(2, "c")], "k INT, v STRING"), 1)
-    t.write_batch(spark.createDataFrame([(2, "c")], "k INT, v STRING"), 1)  # a replayed batch
-    assert sorted(tuple(r) for r in t.read().collect()) == [(1, "a"), (2, "c")]
-    t.compact()
-    t.write_batch(spark.createDataFrame([(3, "d")], "k INT, v STRING"), 2)
-    assert sorted(tuple(r) for r in t.read().collect()) == [(1, "a"), (2, "c"), (3, "d")]
+def test_batches_are_idempotent(spark):
+    t = BatchTable(spark, tempfile.mkdtemp(prefix="batches-") + "/t", ["k"])
+    t.write_batch(spark.createDataFrame([(1, "a"), (2, "b")], "k INT, v STRING"), 9)
+    t.write_batch(spark.createDataFrame([(2, None)], "k INT, v STRING"), 10)
+    t.write_batch(spark.createDataFrame([(2, None)], "k INT, v STRING"), 10)  # a replayed batch
+    t.write_batch(spark.createDataFrame([], "k INT, v STRING"), 11)
+    assert sorted(tuple(r) for r in t.read().collect()) == [(1, "a"), (2, None)]
+
+
+@pytest.mark.parametrize("broken_at", ["before", "during", "after"])
+def test_a_write_that_breaks_off_loses_nothing(spark, tiny, monkeypatch, broken_at):
+    work = tempfile.mkdtemp(prefix="broken-")
+    land(spark.read.parquet(f"{tiny}/tax_filings.parquet"), f"{work}/f", 3)
+    land(spark.read.parquet(f"{tiny}/filing_corrections.parquet"), f"{work}/c", 3)
+    write, calls = BatchTable.write_batch, []
+
+    def breaking(table, df, batch_id):
+        calls.append(batch_id)
+        if len(calls) == 2:
+            if broken_at != "before":
+                write(table, df if broken_at == "after" else df.limit(5), batch_id)
+            raise OSError("the disk is gone")
+        write(table, df, batch_id)
+
+    monkeypatch.setattr(BatchTable, "write_batch", breaking)
+
+    def run():
+        f = sp.read_stream(spark, f"{work}/f", filings.RAW_FILINGS_SCHEMA, files_per_batch=1)
+        c = sp.read_stream(spark, f"{work}/c", corr.RAW_CORRECTIONS_SCHEMA, files_per_batch=1)
+        return sp.run_upsert(spark, f, c, f"{work}/out")
+
+    with pytest.raises(StreamingQueryException):
+        run()
+    want = ingest.corrected_panel(spark, tiny)
+    for _ in range(2):  # the last run finds nothing new
+        got = run().select(want.columns)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert calls[1] == calls[2]
+    left = sp.quarantined(spark, f"{work}/out")
+    filing_ids = ingest.quarantined_filings(spark, tiny).select("filing_id").distinct()
+    assert {r.id for r in left.where("source = 'filing'").collect()} == {r.filing_id for r in filing_ids.collect()}
+    rejected = ingest.rejected_corrections(spark, tiny).select("correction_id", "reason")
+    ours = left.where("source = 'correction'").select("id", "reason")
+    assert ours.exceptAll(rejected).isEmpty() and rejected.exceptAll(ours).isEmpty()
 
 
 def test_stream_scores_match_batch_scores(spark, tiny):
@@ -82,9 +118,8 @@ def test_scoring_survives_a_restart(spark, tiny):
     def run():
         f = sp.read_stream(spark, f_in, filings.RAW_FILINGS_SCHEMA, files_per_batch=1)
         c = sp.read_stream(spark, c_in, corr.RAW_CORRECTIONS_SCHEMA, files_per_batch=1)
-        upsert, quarantine, scores = sp.start_scoring(spark, f, c, model, out)
-        upsert.awaitTermination()
-        quarantine.awaitTermination()
+        query, scores = sp.start_scoring(spark, f, c, model, out)
+        query.awaitTermination()
         return scores
 
     run()
@@ -118,9 +153,8 @@ def test_scoring_waits_for_filings_that_follow_their_corrections(spark, tiny):
     reports, complete = features.scoring_base(spark, tiny)
     model = fraud.fit_model(complete)
     for step in range(2):
-        upsert, quarantine, scores = sp.start_scoring(spark, *streams.input_streams(spark, folder), model, f"{folder}/job")
-        upsert.awaitTermination()
-        quarantine.awaitTermination()
-        assert bool(scores.committed()) == bool(step)
+        query, scores = sp.start_scoring(spark, *streams.input_streams(spark, folder), model, f"{folder}/job")
+        query.awaitTermination()
+        assert scores.read().isEmpty() == (step == 0)
         filings_now.write.mode("append").parquet(f"{folder}/tax_filings.parquet")
     assert scores.read().count() == reports.count()
