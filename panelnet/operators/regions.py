@@ -10,12 +10,13 @@ Reports are handled in Arrow batches (``mapInPandas``), grouped inside the batch
 by which evidence is a point, an interval or missing:
 
 * point evidence is conditioned on exactly (a linear update of the mean);
-* interval evidence is integrated by sequential conditioning (Genz 1992) over a
-  fixed rank-1 lattice, which stays accurate for narrow intervals far in a tail
-  where sampling would almost never land;
+* interval evidence is integrated by sequential conditioning (Genz 1992), which stays
+  accurate for narrow intervals far in a tail where sampling would almost never land:
+  over a few Gauss-Legendre points per interval, the more the wider it is, and over a
+  fixed rank-1 lattice where that would take too many;
 * a union of intervals is expanded by inclusion and exclusion over its subsets.
 
-The same lattice serves every report, so results do not depend on partitioning.
+The points depend on the report alone, so results do not depend on partitioning.
 """
 
 from __future__ import annotations
@@ -29,13 +30,19 @@ from .gaussian import JointNormal
 
 ALL, ANY = "all", "any"
 DEFAULT_POINTS = 1024
+# Rows times points that are worked on at once.
+MOST_VALUES = 2**18
+# Points for an interval up to each width, in standard deviations; beyond the last, the lattice is used.
+WIDEST = (0.03, 0.4, 1.2, 2.5, 5.0)
+GRID_ORDERS = (1, 2, 3, 5, 8)
 
 
-def _evidence_terms(mu_b, cov_bb, lo_b, hi_b, mu_t, cov_tb, var_t, ev_lo, ev_hi, u):
+def _evidence_terms(mu_b, cov_bb, lo_b, hi_b, mu_t, cov_tb, var_t, ev_lo, ev_hi, u, share):
     """Box probability of the evidence and of each target event jointly with it.
 
     mu_b (R, k) evidence means; cov_bb (k, k); lo_b, hi_b (R, k); mu_t (R, T)
-    target means; cov_tb (T, k); var_t (T,); ev_lo, ev_hi (R, T, E); u (N, k).
+    target means; cov_tb (T, k); var_t (T,); ev_lo, ev_hi (R, T, E); u (N, k) points
+    of the unit cube and share (N,) their weights, which add up to 1.
     Returns p_a (R,) and p_ea (R, T, E).
     """
     r_count, k = lo_b.shape
@@ -75,12 +82,12 @@ def _evidence_terms(mu_b, cov_bb, lo_b, hi_b, mu_t, cov_tb, var_t, ev_lo, ev_hi,
     cond_var = var_t - np.einsum("tk,kt->t", cov_tb, w)
     sd = np.sqrt(np.maximum(cond_var, 0.0))
     means = mu_t[:, None, :] + y_all @ g  # (R, N, T)
-    p_a = weight.mean(axis=1)
+    p_a = weight @ share
     p_ea = np.empty(ev_lo.shape)
     for t in range(ev_lo.shape[1]):
         for e in range(ev_lo.shape[2]):
             pe = _event_prob(means[:, :, t], sd[t], ev_lo[:, t, e][:, None], ev_hi[:, t, e][:, None])
-            p_ea[:, t, e] = (weight * pe).mean(axis=1)
+            p_ea[:, t, e] = (weight * pe) @ share
     return p_a, p_ea
 
 
@@ -94,32 +101,62 @@ def _event_prob(mean, sd, lo, hi):
     return np.where(np.broadcast_to(hi > lo, p.shape), p, 0.0)
 
 
+def _grid(order: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Gauss-Legendre points of the unit cube, ``order`` of them along each of ``k`` dimensions, with their weights."""
+    x, w = np.polynomial.legendre.leggauss(order)
+    points = np.stack([g.ravel() for g in np.meshgrid(*[(x + 1) / 2] * k, indexing="ij")], axis=1)
+    return points, np.prod([g.ravel() for g in np.meshgrid(*[w / 2] * k, indexing="ij")], axis=0)
+
+
+def _orders(cov: np.ndarray, lo_b: np.ndarray, hi_b: np.ndarray, points: int) -> np.ndarray:
+    """(R,) points that each row's intervals need, 0 where all of them together would take more than ``points``.
+
+    What counts is the width against the standard deviation that the earlier intervals
+    leave, and how far the interval moves a target's mean against the target's own.
+    """
+    k = lo_b.shape[1]
+    chol = np.linalg.cholesky(cov[:k, :k] + np.eye(k) * 1e-300)
+    gain = chol.T @ np.linalg.solve(cov[:k, :k], cov[k:, :k].T)
+    left = np.diag(cov)[k:] - (gain**2).sum(axis=0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        reach = np.fmax(1.0, (np.abs(gain) / np.sqrt(np.maximum(left, 0.0))).max(axis=1))
+    width = ((hi_b - lo_b) / np.diag(chol) * reach).max(axis=1)
+    orders = np.append(GRID_ORDERS, 0)[np.searchsorted(WIDEST, width)]
+    return np.where(orders.astype(float) ** k <= points, orders, 0)
+
+
 def _ordered_terms(cmean, cov, lo_b, hi_b, ev_lo, ev_hi, points):
-    """``_evidence_terms`` with each row's intervals integrated most restrictive first
-    (smallest marginal probability first, as Genz and Bretz advise): the weight of
-    the later steps then varies little across the sample, even far in a tail."""
+    """``_evidence_terms`` with the points that each row needs.
+
+    On the lattice, a row's intervals are integrated most restrictive first (smallest
+    marginal probability first, as Genz and Bretz advise): the weight of the later
+    steps then varies little across the sample, even far in a tail.
+    """
     nb = lo_b.shape[1]
-    rows = lo_b.shape[0]
-    p_a = np.empty(rows)
-    p_ea = np.empty(ev_lo.shape)
-    if nb <= 1:
-        u = nn.lattice(points, max(nb, 1))[:, :nb]
-        return _evidence_terms(cmean[:, :nb], cov[:nb, :nb], lo_b, hi_b, cmean[:, nb:], cov[nb:, :nb],
-                               np.diag(cov)[nb:], ev_lo, ev_hi, u)
+    p_a, p_ea = np.empty(lo_b.shape[0]), np.empty(ev_lo.shape)
+
+    def solve(rows, order, u, share):
+        full = [*order, *range(nb, cov.shape[0])]
+        c = cov[np.ix_(full, full)]
+        for some in np.array_split(rows, 1 + rows.size * len(u) // MOST_VALUES):
+            m = cmean[np.ix_(some, full)]
+            p_a[some], p_ea[some] = _evidence_terms(
+                m[:, :nb], c[:nb, :nb], lo_b[np.ix_(some, order)], hi_b[np.ix_(some, order)], m[:, nb:], c[nb:, :nb], np.diag(c)[nb:],
+                ev_lo[some], ev_hi[some], u, share,
+            )
+
+    if nb == 0:
+        solve(np.arange(len(p_a)), [], np.empty((1, 0)), None)
+        return p_a, p_ea
+    needed = _orders(cov, lo_b, hi_b, points)
+    for order in set(needed[needed > 0].tolist()):
+        solve(np.flatnonzero(needed == order), list(range(nb)), *_grid(order, nb))
+    wide = np.flatnonzero(needed == 0)
     sd = np.sqrt(np.diag(cov)[:nb])
-    marginal = nn.box((lo_b - cmean[:, :nb]) / sd, (hi_b - cmean[:, :nb]) / sd)
+    marginal = nn.box((lo_b[wide] - cmean[wide, :nb]) / sd, (hi_b[wide] - cmean[wide, :nb]) / sd)
     orders = np.argsort(marginal, axis=1, kind="stable")
-    u = nn.lattice(points, nb)
     for order in {tuple(o) for o in orders.tolist()}:
-        pick = np.flatnonzero((orders == np.asarray(order)).all(axis=1))
-        o = list(order)
-        full = o + list(range(nb, cov.shape[0]))
-        c = cov[np.ix_(full, full)]
-        m = cmean[np.ix_(pick, full)]
-        a, e = _evidence_terms(m[:, :nb], c[:nb, :nb], lo_b[np.ix_(pick, o)], hi_b[np.ix_(pick, o)], m[:, nb:],
-                               c[nb:, :nb], np.diag(c)[nb:], ev_lo[pick], ev_hi[pick], u)
-        p_a[pick] = a
-        p_ea[pick] = e
+        solve(wide[(orders == np.asarray(order)).all(axis=1)], list(order), nn.lattice(points, nb), np.full(points, 1 / points))
     return p_a, p_ea
 
 

@@ -281,17 +281,20 @@ class PartialCorrelation:
         self.n = float(n)
         self.alpha = alpha
 
-    def pvalue(self, x: int, y: int, given) -> float:
+    def correlation(self, x: int, y: int, given) -> float:
+        """Partial correlation of two nodes; 0 where it is undefined."""
         idx = [x, y] + list(given)
         if not (self.scorer.usable[x] and self.scorer.usable[y]):
-            return 1.0
-        sub = self.r[np.ix_(idx, idx)]
+            return 0.0
         try:
-            prec = np.linalg.inv(sub)
+            prec = np.linalg.inv(self.r[np.ix_(idx, idx)])
         except np.linalg.LinAlgError:
-            return 1.0
+            return 0.0
         denom = math.sqrt(max(prec[0, 0] * prec[1, 1], 1e-300))
-        rho = float(np.clip(-prec[0, 1] / denom, -0.9999999999, 0.9999999999))
+        return float(np.clip(-prec[0, 1] / denom, -0.9999999999, 0.9999999999))
+
+    def pvalue(self, x: int, y: int, given) -> float:
+        rho = self.correlation(x, y, given)
         dof = self.n - len(given) - 3
         if dof <= 0:
             return 1.0
@@ -338,6 +341,26 @@ def markov_blanket(t: int, p: int, test: PartialCorrelation, variant: str) -> li
     return sorted(_shrink(t, mb, test))
 
 
+def separating_set(x: int, y: int, pool: set[int], test: PartialCorrelation) -> set[int] | None:
+    """A small part of ``pool`` given which ``x`` and ``y`` are independent, or None.
+
+    Found greedily, first by adding and then by removing the node that weakens their
+    correlation most, so the number of tests grows with the square of the pool.
+    """
+    for start in (set(), set(pool)):
+        found, left = set(start), set(pool)
+        while test.dependent(x, y, sorted(found)) and left:
+            best = min(sorted(left), key=lambda z: abs(test.correlation(x, y, sorted(found ^ {z}))))
+            found ^= {best}
+            left.remove(best)
+        if not test.dependent(x, y, sorted(found)):
+            for z in sorted(found):  # a node that isn't needed may be a common effect
+                if not test.dependent(x, y, sorted(found - {z})):
+                    found.remove(z)
+            return found
+    return None
+
+
 def blanket_search(test: PartialCorrelation, p: int, required: np.ndarray, forbidden: np.ndarray, variant: str) -> np.ndarray:
     """Skeleton from symmetric Markov blankets, colliders oriented, constraints applied.
 
@@ -348,18 +371,10 @@ def blanket_search(test: PartialCorrelation, p: int, required: np.ndarray, forbi
     sepsets: dict[tuple[int, int], set[int]] = {}
     for x in range(p):
         for y in range(x + 1, p):
-            if y not in blankets[x] or x not in blankets[y]:
+            if y not in blankets[x] or x not in blankets[y]:  # a node's blanket separates it from all others
+                sepsets[(x, y)] = blankets[x] if y not in blankets[x] else blankets[y]
                 continue
-            a, b = blankets[x] - {y}, blankets[y] - {x}
-            pool = sorted(a if len(a) <= len(b) else b)
-            separated = None
-            for k in range(len(pool) + 1):
-                for s in itertools.combinations(pool, k):
-                    if not test.dependent(x, y, s):
-                        separated = set(s)
-                        break
-                if separated is not None:
-                    break
+            separated = separating_set(x, y, min(blankets[x] - {y}, blankets[y] - {x}, key=len), test)
             if separated is None:
                 adjacent[x, y] = adjacent[y, x] = True
             else:

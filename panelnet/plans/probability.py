@@ -2,8 +2,7 @@
 and per-indicator probabilities under the known-structure network.
 
 The joint normal law is model-sized and travels inside the task closure; the
-reports stream through ``mapInPandas`` in Arrow batches, in chunks small enough
-that each chunk's lattice arrays stay a few megabytes.  Rounding and the ``-1``
+reports stream through ``mapInPandas`` in Arrow batches.  Rounding and the ``-1``
 for a missing value are applied afterwards as ordinary column expressions.
 """
 
@@ -20,7 +19,6 @@ from . import features, fraud, model
 
 BAND_ALL, BAND_ANY, AT_MOST = "band_all", "band_any", "at_most"
 REL_TOL = 0.05
-CHUNK = 256
 # Lattice sizes: within about 0.001 of a 16k-point answer, both for two evidence
 # intervals and for the four of the per-indicator probabilities.
 FRAUD_POINTS = 256
@@ -71,11 +69,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _chunks(n: int):
-    for start in range(0, n, CHUNK):
-        yield slice(start, min(n, start + CHUNK))
-
-
 def fraud_region_scores(reports: DataFrame, m: scoring.RegressionModel, mode: str) -> DataFrame:
     """Band, upper and lower probabilities of each report's target under model M,
     given its evidence in ``mode``; rounded to 3 places, -1 for a missing value,
@@ -90,13 +83,7 @@ def fraud_region_scores(reports: DataFrame, m: scoring.RegressionModel, mode: st
             e = pdf[evidence].to_numpy(dtype=float, na_value=np.nan)
             lo, hi = evidence_bounds(e, mode)
             elo, ehi = event_bounds(v)
-            out = np.full((len(pdf), 3), np.nan)
-            for s in _chunks(len(pdf)):
-                res = regions.conditional(
-                    joint, [target], elo[s][:, None, :], ehi[s][:, None, :], evidence, lo[s], hi[s], evidence_mode,
-                    FRAUD_POINTS,
-                )
-                out[s] = res[:, 0, :]
+            out = regions.conditional(joint, [target], elo[:, None, :], ehi[:, None, :], evidence, lo, hi, evidence_mode, FRAUD_POINTS)[:, 0, :]
             yield pd.DataFrame(
                 {"report_id": pdf["report_id"], "_v": v, "_band": out[:, 0], "_upper": out[:, 1], "_lower": out[:, 2]}
             )
@@ -149,12 +136,7 @@ def event_probabilities(reports: DataFrame, joint: gaussian.JointNormal, events,
             e = pdf[evidence].to_numpy(dtype=float, na_value=np.nan)
             lo, hi = regions.relative_band(e, REL_TOL)
             elo, ehi = regions.relative_band(np.nan_to_num(v, nan=0.0), REL_TOL)
-            out = np.full(v.shape, np.nan)
-            for s in _chunks(len(pdf)):
-                res = regions.conditional(
-                    joint, events, elo[s][:, :, None], ehi[s][:, :, None], evidence, lo[s], hi[s], regions.ALL, KPI_POINTS
-                )
-                out[s] = res[:, :, 0]
+            out = regions.conditional(joint, events, elo[:, :, None], ehi[:, :, None], evidence, lo, hi, regions.ALL, KPI_POINTS)[:, :, 0]
             frames = [
                 pd.DataFrame({"report_id": pdf["report_id"], "node": t, "_v": v[:, i], "_p": out[:, i]})
                 for i, t in enumerate(events)

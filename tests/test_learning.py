@@ -40,6 +40,20 @@ def test_blanket_search_finds_the_skeleton_and_collider(algorithm):
     assert skeleton == {("x1", "x3"), ("x2", "x3"), ("x3", "x4")}
     assert ("x1", "x3") in arcs and ("x3", "x1") not in arcs
     assert ("x2", "x3") in arcs and ("x3", "x2") not in arcs
+    assert ("x3", "x4") in arcs and ("x4", "x3") not in arcs  # else x4 would be in the collider too
+
+
+@pytest.mark.parametrize("algorithm", ["iamb", "fast.iamb", "inter.iamb"])
+def test_blanket_search_separates_large_blankets_soon(algorithm):
+    """A hub with 12 causes and 8 effects: trying every subset of its blanket would take hours."""
+    rng = np.random.default_rng(5)
+    causes = rng.normal(size=(12, 20_000))
+    hub = causes.sum(axis=0) + rng.normal(size=20_000)
+    effects = hub + 2 * rng.normal(size=(8, 20_000))
+    names = [f"c{i:02}" for i in range(12)] + ["hub"] + [f"e{i}" for i in range(8)]
+    x = np.column_stack([*causes, hub, *effects])
+    arcs = set(structure.learn(algorithm, len(x), m2_of(x), names, [], [], alpha=1e-4))
+    assert arcs == {(c, "hub") for c in names[:12]} | {("hub", e) for e in names[13:]}
 
 
 def all_equivalent(adj, required, forbidden):

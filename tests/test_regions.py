@@ -88,3 +88,19 @@ def test_correlated_far_tail_boxes_converge():
     coarse = regions.conditional(j, ["t"], elo, ehi, ["a", "b"], lo, hi, points=2048)[0, 0, 0]
     fine = regions.conditional(j, ["t"], elo, ehi, ["a", "b"], lo, hi, points=32768)[0, 0, 0]
     assert 0.0 < fine < 1.0 and abs(coarse - fine) < 0.005
+
+
+def test_few_points_equal_a_fine_lattice(monkeypatch):
+    """Bands of 5 % around values in all places, and events that depend on them weakly or sharply."""
+    rng = np.random.default_rng(8)
+    for noise in (1.0, 0.2, 0.05):
+        a = rng.normal(size=(6, 6))
+        cov = a @ a.T + noise * np.eye(6)
+        j = JointNormal(list("abcdst"), rng.normal(size=6) * 3, cov)
+        x = rng.multivariate_normal(j.mean, cov, size=60) * rng.choice([1, 2], size=(60, 1))
+        args = [*(b[:, :, None] for b in regions.relative_band(x[:, 4:])), list("abcd"), *regions.relative_band(x[:, :4])]
+        got = regions.conditional(j, ["s", "t"], *args)
+        with monkeypatch.context() as m:
+            m.setattr(regions, "WIDEST", (-1.0,) * 5)  # no grid: all on the lattice
+            want = regions.conditional(j, ["s", "t"], *args, points=32768)
+        assert np.nanmax(np.abs(got - want)) < 0.004 and (np.isnan(got) == np.isnan(want)).all()
