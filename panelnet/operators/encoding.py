@@ -1,9 +1,8 @@
 """Dictionaries that turn categories into numeric nodes.
 
 Levels are the distinct values of a column, ordered as text (byte order) and
-numbered from 1.  ``distinct`` runs distributed; only the distinct levels -- as
-many as the category has, never rows -- reach the single ordering task, and the
-dictionary is applied as a literal map so the encoded table is never shuffled.
+numbered from 1.  They are ordered in ranges, so a category may have any number of
+them, and the dictionary is joined to the rows that it encodes.
 """
 
 from __future__ import annotations
@@ -11,17 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .reports import global_rank
+
 DICTIONARY_SCHEMA = "node STRING, level STRING, code INT"
 
 
 def fit_levels(df: DataFrame, column: str) -> DataFrame:
     """``(node, level, code)``: 1-based rank of each distinct non-null value as text."""
     levels = df.select(F.col(column).cast("string").alias("level")).where(F.col("level").isNotNull()).distinct()
-    return levels.select(
-        F.lit(column).alias("node"),
-        "level",
-        F.row_number().over(Window.orderBy("level")).cast("int").alias("code"),
-    )
+    ranked = global_rank(levels, ["level"], "code")
+    return ranked.select(F.lit(column).alias("node"), "level", F.col("code").cast("int").alias("code"))
 
 
 def fit_dense_codes(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import reports as rep
 from ..operators import scoring
 from ..operators import windows as win
-from ..session import job_dir, new_run_dir, stage
+from ..session import input_id, job_dir, new_run_dir, stage
 from ..sources import corrections as corr
 from ..sources import filings
 from ..sources.store import TableStore
@@ -69,21 +69,29 @@ def rank_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.rank_reports(scoring.fraud_scores(reports, model))
 
 
-def suspect_frame(reports: DataFrame, model: scoring.RegressionModel, cutoff: float = SUSPECT_CUTOFF) -> DataFrame:
-    """Suspect reports with reported and expected tax."""
+def scored_frame(reports: DataFrame, model: scoring.RegressionModel) -> DataFrame:
+    """Every report's probabilities, with its reported and expected tax."""
     t = model.target
     base = reports.select("report_id", "tax_id", "window_start", *model.evidence, t)
-    scored = scoring.with_fraud_probabilities(
+    return scoring.with_fraud_probabilities(
         base.withColumn(f"{t}_mean", scoring.conditional_mean(model)), model,
         ["report_id", "tax_id", "window_start", t, f"{t}_mean"],
-    )
-    out = scored.select(
-        "report_id", "tax_id", "window_start", "fraud_prob", "fraud_lower_prob",
-        F.col(t).alias(f"{t}_actual"), f"{t}_mean",
-    )
-    # Staged before filtering: a filter on the probability would otherwise be pushed
-    # below the projection with the whole normal-tail expression inlined into it.
-    return stage(out, "scored_reports").where((F.col("fraud_prob") != -1) & (F.col("fraud_prob") <= cutoff))
+    ).withColumnRenamed(t, f"{t}_actual")
+
+
+def suspects(scored: DataFrame, cutoff: float = SUSPECT_CUTOFF) -> DataFrame:
+    """The suspect reports of a stored `scored_frame`.
+
+    It has to be stored: a filter on the probability would otherwise be pushed below the
+    projection with the whole normal-tail expression inlined into it.
+    """
+    picked = scored.where((F.col("fraud_prob") != -1) & (F.col("fraud_prob") <= cutoff))
+    return picked.select("report_id", "tax_id", "window_start", "fraud_prob", "fraud_lower_prob", f"{TARGET}_actual", f"{TARGET}_mean")
+
+
+def suspect_frame(reports: DataFrame, model: scoring.RegressionModel, cutoff: float = SUSPECT_CUTOFF) -> DataFrame:
+    """Suspect reports with reported and expected tax."""
+    return suspects(stage(scored_frame(reports, model), "scored_reports"), cutoff)
 
 
 def suspect_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,16 +141,16 @@ def run_fraud_audit(spark: SparkSession, raw_filings: DataFrame, raw_corrections
     if not store.has("model"):
         store.write("model", spark.createDataFrame(fit_model(complete).rows(), MODEL_SCHEMA).coalesce(1))
     model = scoring.RegressionModel.from_rows(TARGET, EVIDENCE, [tuple(r) for r in store.read("model").collect()])
-    store.write("fraud_scores", scoring.fraud_scores(reports, model), reuse=True)
-    store.write("suspect_list", suspect_frame(reports, model), reuse=True)
+    store.write("fraud_scores", scored_frame(reports, model), reuse=True)
+    store.write("suspect_list", suspects(store.read("fraud_scores")), reuse=True)
     return store.read("suspect_list")
 
 
 def fraud_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End to end from raw filings to the suspect list, in a fresh run folder."""
-    return run_fraud_audit(
-        spark,
-        common.table(spark, data_dir, "tax_filings"),
-        common.table(spark, data_dir, "filing_corrections"),
-        job_dir(spark, "fraud_audit_run"),
-    )
+    """End to end from raw filings to the suspect list, in a fresh run folder.
+
+    In a folder that the session names, a run that broke off is completed, and changed
+    input starts a new one.
+    """
+    tables = [common.table(spark, data_dir, name) for name in ("tax_filings", "filing_corrections")]
+    return run_fraud_audit(spark, *tables, f"{job_dir(spark, 'fraud_audit_run')}/input={input_id(*tables)}")

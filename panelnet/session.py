@@ -1,9 +1,8 @@
 """Where jobs keep what they write.
 
 Lineage is cut and stage outputs are kept in the shared folder the cluster names
-in ``spark.checkpoint.dir``.  Only when a session has none (a laptop, a test) do
-we fall back to a folder under the session's warehouse directory, which on a
-cluster is shared storage as well.
+in ``spark.checkpoint.dir``.  Only a session on a single machine may have none; its
+warehouse directory is used then.
 """
 
 from __future__ import annotations
@@ -13,14 +12,18 @@ import tempfile
 import time
 import uuid
 import zipfile
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return warehouse.rstrip("/") + "/_panelnet"
 
@@ -66,6 +69,13 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return named.rstrip("/") if named else new_run_dir(spark, job)
 
 
+def input_id(*tables: DataFrame) -> str:
+    """A name for the files behind ``tables``, which changes when one comes, goes or is written again."""
+    mark = F.xxhash64(*[f"_metadata.{c}" for c in ("file_path", "file_size", "file_modification_time")]).alias("mark")
+    files = reduce(DataFrame.unionByName, [t.select(mark) for t in tables]).distinct()
+    return f"{int(files.agg(F.sum(F.col('mark').cast('decimal(38,0)'))).first()[0] or 0) % 2**64:016x}"
+
+
 _SHIPPED: set[str] = set()
 
 

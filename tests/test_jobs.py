@@ -30,3 +30,22 @@ def test_sector_audit_matches_the_summary(spark, tiny):
     got = sector.sector_audit_run(spark, tiny)
     want = sector.audit_summary(spark, tiny)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_named_audit_folder_sees_changed_input(spark, tiny):
+    data = tempfile.mkdtemp(prefix="audit-input-")
+    for name in ("tax_filings", "filing_corrections"):
+        spark.read.parquet(f"{tiny}/{name}.parquet").write.parquet(f"{data}/{name}.parquet")
+    spark.conf.set("panelnet.job.fraud_audit_run.dir", f"{data}/job")
+    try:
+        first = fraud.fraud_audit_run(spark, data)
+        assert fraud.fraud_audit_run(spark, data).inputFiles() == first.inputFiles()
+        # Half of the companies file again, with ten times the tax.
+        raw = spark.read.parquet(f"{tiny}/tax_filings.parquet")
+        again = raw.where("filing_id % 2 = 0").selectExpr("* EXCEPT (filing_id, kpi_03)", "filing_id + 1000000000 AS filing_id", "kpi_03 * 10 AS kpi_03")
+        again.select(raw.columns).write.mode("append").parquet(f"{data}/tax_filings.parquet")
+        changed, want = fraud.fraud_audit_run(spark, data), fraud.suspect_list(spark, data)
+        assert changed.exceptAll(want).isEmpty() and want.exceptAll(changed).isEmpty()
+        assert not changed.exceptAll(first).isEmpty()
+    finally:
+        spark.conf.unset("panelnet.job.fraud_audit_run.dir")
