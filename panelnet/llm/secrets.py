@@ -35,8 +35,9 @@ FORMS = {
 }
 GUESSED = "password"
 KINDS = (*FORMS, GUESSED)
+#: A context word starts where no letter stands before it, or with a capital behind a small letter.
 _CONTEXT = re.compile(
-    r"""(?ai:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|auth|(?:api|access|private)[_ -]?key)["']?\s{0,3}[:=]>?\s{0,3}["']?([^\s"'<>,;]{6,})"""
+    r"""(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?ai:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|auth|(?:api|access|private)[_ -]?key)["']?\s{0,3}[:=]>?\s{0,3}["']?([^\s"'<>,;]{6,})"""
 )
 
 COMMON_WORDS = (
@@ -60,6 +61,14 @@ def _brute(text: str) -> float:
     return sum(1.0 if c.isdigit() else math.log10(26) if c.isalpha() else math.log10(33) for c in text)
 
 
+def _run_lengths(joined: list[bool]) -> list[int]:
+    """How many true values follow one another from each place on."""
+    lengths = [0] * (len(joined) + 1)
+    for i in reversed(range(len(joined))):
+        lengths[i] = lengths[i + 1] + 1 if joined[i] else 0
+    return lengths
+
+
 def guess_cost(value: str, ranks: dict[str, int]) -> float:
     """Decimal logarithm of the guesses that ``value`` takes, by its cheapest split; ``ranks`` counts words from 1."""
     small, n = value.lower(), len(value)
@@ -70,6 +79,10 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
         # Each further part doubles the ways to order them.
         cost[b] = min(cost[b], cost[a] + guesses + (math.log10(2) if a else 0.0))
 
+    # Runs are measured once, so that the time grows with the length and not with its square.
+    walks = _run_lengths([small[i : i + 2] in _BESIDE for i in range(n - 1)] + [False])
+    repeats = [_run_lengths([x == y for x, y in zip(value, value[size:])]) for size in range(1, min(_LONGEST, n // 2) + 1)]
+
     for a in range(n):
         cost[a + 1] = min(cost[a + 1], cost[a] + _brute(value[a]))
         for b in range(a + 3, min(n, a + _LONGEST) + 1):
@@ -78,17 +91,13 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
                     part(a, b, math.log10(rank) + tried + (0.0 if value[a:b].islower() else math.log10(2)))
         if date := _DATE.match(value, a):
             part(a, date.end(), math.log10(150) if date.end() - a == 4 else math.log10(150 * 365))
-        b = a + 1
-        while b < n and small[b - 1 : b + 1] in _BESIDE:
-            b += 1
-            if b - a >= 3:
-                part(a, b, math.log10(47 * (b - a)))
-        for size in range(1, min(_LONGEST, (n - a) // 2) + 1):
-            unit, b = value[a : a + size], a + size
-            while value.startswith(unit, b):
-                b += size
-            if b > a + size and b - a >= 3:
-                part(a, b, _brute(unit) + math.log10((b - a) // size))
+        longest = walks[a] + 1
+        for length in {*range(3, min(longest, _LONGEST) + 1), longest} if longest >= 3 else ():
+            part(a, a + length, math.log10(47 * length))
+        for size, runs in enumerate(repeats, 1):
+            times = 1 + runs[a] // size if a < len(runs) else 1
+            if times > 1 and times * size >= 3:
+                part(a, a + times * size, _brute(value[a : a + size]) + math.log10(times))
     return cost[n]
 
 
