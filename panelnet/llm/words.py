@@ -12,18 +12,19 @@ ALPHANUMERIC = bytes(
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # odd, so that multiplying by it loses nothing
 
 
-def _hashes(words: list[bytes]) -> np.ndarray:
+def hashes(words: list[bytes]) -> np.ndarray:
+    """A hash for each of ``words``."""
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def alphanumeric_words(text: str | None) -> np.ndarray:
     """Hashes of the runs of letters and digits, with A-Z in lower case."""
-    return _hashes((text or "").encode("utf-8", "replace").translate(ALPHANUMERIC).split())
+    return hashes((text or "").encode("utf-8", "replace").translate(ALPHANUMERIC).split())
 
 
 def spaced_words(text: str | None) -> np.ndarray:
     """Hashes of what stands between ASCII white space, with A-Z in lower case."""
-    return _hashes((text or "").encode("utf-8", "replace").lower().split())
+    return hashes((text or "").encode("utf-8", "replace").lower().split())
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
