@@ -6,17 +6,20 @@ cheapest row of words, dates, repeats, keyboard walks and letters tried by brute
 force.  ``password: changeme2020`` falls at once and may stay; what resists
 ``10 ** least_cost`` guesses is a secret.
 
-The word list is an attacker's: some well-known ones, and those that the most
-different credential values of all the documents have.  It holds ``max_words``
-words at most, whatever the corpus.
+The word list is an attacker's: some well-known ones, those that the most different
+credential values of all the documents have, and a dictionary of the words that the
+most documents have elsewhere.  So ``secret: something wonderful`` is no secret, while
+a password stays one however often its document was copied.  Each of the two lists has
+a set length, as an attacker's would.
 
-Missing and empty texts have no secrets; each row is judged by itself.
+Missing and empty texts have no secrets; repeated rows have the same ones.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from string import punctuation
 
@@ -25,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelnet.llm.token_files import slices
+from panelnet.llm.words import LETTERS
 from panelnet.session import ship_package
 
 #: What a pattern finds, in the order that equal starts are listed in, with the least length of the group it checks.
@@ -49,7 +53,7 @@ KEYBOARD = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./", "abc
 _DATE = re.compile(r"(?:19|20)\d\d(?:([-./]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])([-./]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d")
 _LEET = str.maketrans("013457@$!", "oleastasi")
 _LONGEST = 24  # characters of a word or unit
-#: Different credential values that a word must stand in before an attacker would know it.
+#: Different credential values, or texts, that a word must stand in before an attacker would know it.
 LEAST_VALUES = 20
 
 _BESIDE = {row[i : i + 2] for row in KEYBOARD for i in range(len(row) - 1)}
@@ -119,8 +123,25 @@ def find_secrets(text: str | None, ranks: dict[str, int], least_cost: float) ->
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def guess_ranks(docs: DataFrame, max_words: int = 10_000) -> dict[str, int]:
-    """The words that an attacker tries, by rank: well-known ones, then the commonest of credential values in ``docs``.
+def _dictionary(docs: DataFrame, size: int) -> list[str]:
+    """The words that the most texts have outside the values of credentials, the commonest first."""
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = Counter()
+            for text in batch.column("text").to_pylist():
+                text = _CONTEXT.sub(" ", text) if text and (":" in text or "=" in text) else text or ""
+                texts.update(set(text.lower().encode("utf-8", "replace").translate(LETTERS).split()))
+            yield pa.RecordBatch.from_arrays([pa.array(list(texts), pa.binary()), pa.array(texts.values(), pa.int64())], ["word", "n"])
+
+    word = F.col("word").cast("string").alias("word")
+    counts = docs.select("text").mapInArrow(words, "word binary, n long").select(word, "n").where(F.length("word").between(3, _LONGEST))
+    common = counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_VALUES)
+    return [r.word for r in common.orderBy(F.desc("n"), "word").limit(size).collect()]
+
+
+def guess_ranks(docs: DataFrame, max_words: int = 10_000, dictionary: int = 100_000) -> dict[str, int]:
+    """The words that an attacker tries, by rank: well-known ones, the commonest of credential values in ``docs``, and a dictionary.
 
     Equal values count once, for a copied text makes its password no easier to guess.
     """
@@ -141,7 +162,7 @@ def guess_ranks(docs: DataFrame, max_words: int = 10_000) -> dict[str, int]:
     rows = counts.orderBy(F.desc("count"), "word").limit(max_words + 1).collect()
     # One of max_words guesses is worth its while only for a word that as large a share of the values has.
     common = [r.word for r in rows[1:] if r["count"] * max_words >= rows[0]["count"]]
-    return {w: k + 1 for k, w in enumerate(dict.fromkeys([*COMMON_WORDS, *common]))}
+    return {w: k + 1 for k, w in enumerate(dict.fromkeys([*COMMON_WORDS, *common, *_dictionary(docs, dictionary)]))}
 
 
 def _by_text(docs: DataFrame, least_cost: float, column: str, kind: str, make: Callable[[str | None, list[Span]], object]) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelnet.llm.token_files import slices
-from panelnet.llm.words import hashes, shingles
+from panelnet.llm.words import LETTERS, hashes, shingles
 from panelnet.session import ship_package, stage
 
 #: Bytes of a word that are its stem.
@@ -43,7 +43,6 @@ STRONG = 2.0
 HEAD = 100_000
 FILTER_BITS = 1 << 28
 
-_LETTERS = bytes(b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 _STEM_KEY = np.uint64(0x5851F42D4C957F2D)  # tells a stem from the word that is spelt like it
 _BITMAP = 1 << 15  # bits that Spark's bitmap functions put into one value
 _EVIDENCE = ("total", "strong", "peak")
@@ -51,7 +50,7 @@ _EVIDENCE = ("total", "strong", "peak")
 
 def _words_and_stems(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the words of ``text`` in order, and of their stems."""
-    words = (text or "").lower().encode("utf-8", "replace").translate(_LETTERS).split()
+    words = (text or "").lower().encode("utf-8", "replace").translate(LETTERS).split()
     return hashes(words), hashes([w[:STEM] for w in words]) ^ _STEM_KEY
 
 

@@ -9,6 +9,8 @@ from xxhash import xxh3_64_intdigest
 ALPHANUMERIC = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
+#: Lower-case letters and all other scripts stay, everything else becomes a space.
+LETTERS = bytes(b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # odd, so that multiplying by it loses nothing
 
 
