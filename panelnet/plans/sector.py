@@ -55,13 +55,20 @@ def score_column(node: str) -> Column:
     return scoring.band_score(F.col(node), F.col(_q(node)), SECTOR_SCORE_TABLE)
 
 
-def long_scores(peered: DataFrame, nodes=NODES) -> DataFrame:
-    items = [
-        F.struct(F.lit(n).alias("node"), F.col(n).alias("value"), score_column(n).alias("score")) for n in nodes
-    ]
+def long_peers(peered: DataFrame, nodes=NODES) -> DataFrame:
+    """``(report_id, node, value, quantiles)``: a row for each indicator, beside its sector's quantiles.
+
+    What is computed from these rows is one small expression, whatever the number of indicators.
+    """
+    items = [F.struct(F.lit(n).alias("node"), F.col(n).alias("value"), F.col(_q(n)).alias("quantiles")) for n in nodes]
     return peered.select("report_id", F.explode(F.array(*items)).alias("s")).select("report_id", "s.*")
 
 
+def long_scores(peered: DataFrame, nodes=NODES) -> DataFrame:
+    score = scoring.band_score(F.col("value"), F.col("quantiles"), SECTOR_SCORE_TABLE)
+    return long_peers(peered, nodes).select("report_id", "node", "value", score.alias("score"))
+
+
 def anomalous_names(nodes=NODES, threshold: int = ANOMALY_THRESHOLD) -> Column:
     """Sorted names of the indicators with ``-1 < score <= threshold``."""
     flagged = [F.when((score_column(n) > -1) & (score_column(n) <= threshold), F.lit(n)) for n in nodes]
@@ -96,11 +103,8 @@ def anomalous_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def enclosing_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sector quantile interval, closed on the left, enclosing each indicator value."""
     peered, _ = peered_reports(spark, data_dir)
-    items = []
-    for n in NODES:
-        lo, hi = scoring.enclosing_range(F.col(n), F.col(_q(n)), len(features.PEER_PROBS))
-        items.append(F.struct(F.lit(n).alias("node"), lo.alias("range_lo"), hi.alias("range_hi")))
-    return peered.select("report_id", F.explode(F.array(*items)).alias("r")).select("report_id", "r.*")
+    lo, hi = scoring.enclosing_range(F.col("value"), F.col("quantiles"), len(features.PEER_PROBS))
+    return long_peers(peered).select("report_id", "node", lo.alias("range_lo"), hi.alias("range_hi"))
 
 
 def audit_frame(peered: DataFrame, model: scoring.RegressionModel) -> DataFrame:
