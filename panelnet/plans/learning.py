@@ -137,13 +137,14 @@ class StoredModel:
 MODEL_DIR_SETTING = "panelnet.model.dir"
 
 
-def trained(spark: SparkSession, data_dir: str):
+def trained(spark: SparkSession, data_dir: str, complete: DataFrame | None = None):
     """The model stored in the folder the session names in ``panelnet.model.dir``
-    (written by ``train_network``), or else a model trained now."""
+    (written by ``train_network``), or else a model trained now, on the ``complete`` windows
+    of a caller that has built them already."""
     model_dir = spark.conf.get(MODEL_DIR_SETTING, None)
     if model_dir and TableStore(spark, model_dir).has("parameters"):
         return StoredModel(spark, data_dir, model_dir)
-    return Bootstrap(spark, data_dir)
+    return Bootstrap(spark, data_dir, training=None if complete is None else Training(spark, data_dir, complete))
 
 
 def single_graph(spark: SparkSession, data_dir: str, algorithm: str) -> DataFrame:

@@ -105,10 +105,11 @@ def profile_rows(joint: gaussian.JointNormal, fitted, rows: pd.DataFrame) -> pd.
     return pd.DataFrame(out, columns=["sector_code", "node", "mean", "sd", "quantiles"])
 
 
-def sector_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_profiles(spark: SparkSession, data_dir: str, complete: DataFrame | None = None) -> DataFrame:
     """Each sector's model-based distribution of every later-year indicator, given the
-    sector code band, as quantiles in the indicator's own units."""
-    boot = learning.trained(spark, data_dir)
+    sector code band, as quantiles in the indicator's own units.  The network learns from
+    the ``complete`` windows where they are built already."""
+    boot = learning.trained(spark, data_dir, complete)
     joint = gaussian.joint(boot.fits())
     fitted = boot.fitted
     targets = [n for n in SPEC.last_layer_nodes if n in boot.nodes]
@@ -158,16 +159,32 @@ class SectorSampler:
             self._cache[code] = hit
         return hit
 
+    def shares(self, code: float, pick: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+        """(R,) share of the sector's sample in which any of a row's ``pick``ed nodes lies within its bounds.
+
+        A node's bounds are steps between its sector's quantiles, so rows share them: each
+        different range is compared with the sample once, and its points are kept as bits.
+        """
+        x = self.sample(code)
+        inside = np.zeros((len(pick), self.points // 8 + 1), np.uint8)
+        for k in np.flatnonzero(pick.any(axis=0)):
+            rows = np.flatnonzero(pick[:, k])
+            ranges, which = np.unique(np.stack([lo[rows, k], hi[rows, k]], axis=1), axis=0, return_inverse=True)
+            for i, (least, most) in enumerate(ranges):
+                bits = np.packbits((x[:, k] >= least) & (x[:, k] <= most))
+                inside[rows[which.ravel() == i], : bits.size] |= bits
+        return np.bitwise_count(inside).sum(axis=1) / self.points
+
 
 def sector_probability(spark: SparkSession, data_dir: str, excepted: Collection[str] = ()) -> DataFrame:
     """Probability, under the learned network and given the report's sector band, that
     any of its anomalous indicators lies in its enclosing peer range; 1 when none is
     anomalous.  Indicators in ``excepted``, named like ``kpi_04_2``, don't count.  Reports whose sector the network does not know get no row."""
-    boot = learning.trained(spark, data_dir)
+    peered, complete = sector.peered_reports(spark, data_dir)
+    boot = learning.trained(spark, data_dir, complete)
     joint = gaussian.joint(boot.fits())
     fitted = boot.fitted
     nodes = [n for n in sector.NODES if n in boot.nodes and n not in excepted]
-    peered, _ = sector.peered_reports(spark, data_dir)
     peered = encoding.with_code(peered, boot.dictionary, SECTOR_NODE, "_code")
     k = len(features.PEER_PROBS)
     cols = [F.col("report_id"), F.col("_code").cast("double").alias("_code")]
@@ -192,19 +209,10 @@ def sector_probability(spark: SparkSession, data_dir: str, excepted: Collection[
             pick = flags & ~np.isnan(lo) & ~np.isnan(hi)
             codes = pdf["_code"].to_numpy(dtype=float)
             probs = np.ones(len(pdf))
-            # Reports of one sector with the same anomalous indicators share one comparison.
-            keys = {}
-            for i in np.flatnonzero(pick.any(axis=1)):
-                keys.setdefault((codes[i], pick[i].tobytes()), []).append(i)
-            for (code, _), rows in keys.items():
-                rows = np.asarray(rows)
-                cols = np.flatnonzero(pick[rows[0]])
-                x = sampler.sample(code)[:, cols]
-                step = max(1, 2_000_000 // (x.shape[0] * cols.size))
-                for start in range(0, rows.size, step):
-                    r = rows[start:start + step]
-                    inside = (x[None, :, :] >= lo[np.ix_(r, cols)][:, None, :]) & (x[None, :, :] <= hi[np.ix_(r, cols)][:, None, :])
-                    probs[r] = inside.any(axis=2).mean(axis=1)
+            some = np.flatnonzero(pick.any(axis=1))
+            for code in np.unique(codes[some]):
+                rows = some[codes[some] == code]
+                probs[rows] = sampler.shares(code, pick[rows], lo[rows], hi[rows])
             yield pd.DataFrame({"report_id": pdf["report_id"], "prob": probs})
 
     return spread(prepared).mapInPandas(run, "report_id STRING, prob DOUBLE")
@@ -215,16 +223,10 @@ def sector_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     profile of its sector (quantiles at 1/1001, 0.05, 0.95 and 1000/1001), beside the
     observed-peer scores of ``sector_scores``.  Reports whose sector has no profile
     get no rows."""
-    profiles = sector_profiles(spark, data_dir).where(F.col("quantiles").isNotNull())
-    reports, _ = features.scoring_base(spark, data_dir)
+    reports, complete = features.scoring_base(spark, data_dir)
+    profiles = sector_profiles(spark, data_dir, complete).where(F.col("quantiles").isNotNull())
     peered = sector.with_peers(reports, profiles)
-    items = [
-        F.struct(
-            F.lit(n).alias("node"), F.col(n).alias("value"), sector.score_column(n).alias("score"),
-            F.col(f"{n}__q").isNotNull().alias("_profiled"),
-        )
-        for n in sector.NODES
-    ]
-    long = peered.select("report_id", F.explode(F.array(*items)).alias("s")).select("report_id", "s.*")
     # An indicator the network could not learn (constant in training) has no profile.
-    return long.where("_profiled").drop("_profiled")
+    profiled = sector.long_peers(peered).where(F.col("quantiles").isNotNull())
+    score = scoring.band_score(F.col("value"), F.col("quantiles"), sector.SECTOR_SCORE_TABLE)
+    return profiled.select("report_id", "node", "value", score.alias("score"))
