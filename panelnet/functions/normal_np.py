@@ -33,7 +33,7 @@ def erfc(x):
     t = 1.0 / (1.0 + 0.5 * z)
     poly = np.zeros_like(t)
     for c in reversed(ERFC_COEFFS[1:]):
-        poly = (poly + c) * t
+        poly = np.multiply(np.add(poly, c, out=poly), t, out=poly) if poly.ndim else (poly + c) * t
     r = t * np.exp(-z * z + ERFC_COEFFS[0] + poly)
     return np.where(x >= 0, r, 2.0 - r)
 
@@ -74,12 +74,11 @@ def ppf(p):
     p = np.clip(np.asarray(p, dtype=float), 1e-300, 1.0 - 1e-16)
     q = np.minimum(p, 1.0 - p)
     tail = q < ACKLAM_LOW
-    r = np.sqrt(-2.0 * np.log(np.where(tail, q, 0.5)))
-    x_tail = _poly(ACKLAM_C, r) / (_poly(ACKLAM_D, r) * r + 1.0)
     c = np.where(tail, 0.0, q - 0.5)
     s = c * c
-    x_mid = c * _poly(ACKLAM_A, s) / (_poly(ACKLAM_B, s) * s + 1.0)
-    lower = np.where(tail, x_tail, x_mid)  # quantile of q (<= 0.5)
+    lower = np.asarray(c * _poly(ACKLAM_A, s) / (_poly(ACKLAM_B, s) * s + 1.0))  # quantile of q (<= 0.5)
+    r = np.sqrt(-2.0 * np.log(q[tail]))
+    lower[tail] = _poly(ACKLAM_C, r) / (_poly(ACKLAM_D, r) * r + 1.0)
     return np.where(p <= 0.5, lower, -lower)
 
 

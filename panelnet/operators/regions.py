@@ -30,8 +30,8 @@ from .gaussian import JointNormal
 
 ALL, ANY = "all", "any"
 DEFAULT_POINTS = 1024
-# Rows times points that are worked on at once.
-MOST_VALUES = 2**18
+# Rows times points that are worked on at once; arrays of this size stay in a processor's cache.
+MOST_VALUES = 2**14
 # Points for an interval up to each width, in standard deviations; beyond the last, the lattice is used.
 WIDEST = (0.03, 0.4, 1.2, 2.5, 5.0)
 GRID_ORDERS = (1, 2, 3, 5, 8)
@@ -58,11 +58,8 @@ def _evidence_terms(mu_b, cov_bb, lo_b, hi_b, mu_t, cov_tb, var_t, ev_lo, ev_hi,
         # The first interval's bounds do not depend on the sample: one value per row.
         a = (lo_b[:, i] - mu_b[:, i])[:, None]
         b = (hi_b[:, i] - mu_b[:, i])[:, None]
-        if i:
-            shift = chol[i, 0] * ys[0]
-            for j in range(1, i):
-                shift = shift + chol[i, j] * ys[j]
-            a, b = a - shift, b - shift
+        for j in np.flatnonzero(chol[i, :i]):  # bounds stay one value per row while the evidence is independent
+            a, b = a - chol[i, j] * ys[j], b - chol[i, j] * ys[j]
         a, b = a / chol[i, i], b / chol[i, i]
         # Work in the lower tail: an interval above the mean is mirrored, so both CDF
         # values stay small and keep their relative accuracy.
@@ -92,6 +89,11 @@ def _evidence_terms(mu_b, cov_bb, lo_b, hi_b, mu_t, cov_tb, var_t, ev_lo, ev_hi,
 
 
 def _event_prob(mean, sd, lo, hi):
+    if np.ndim(sd) == 0 and sd > 0:
+        if np.isneginf(lo).all():
+            return nn.cdf((hi - mean) / sd)
+        if np.isposinf(hi).all():
+            return nn.sf((lo - mean) / sd)
     with np.errstate(divide="ignore", invalid="ignore"):
         za = (lo - mean) / sd
         zb = (hi - mean) / sd
