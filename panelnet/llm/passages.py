@@ -10,7 +10,13 @@
    chain gains ``GRAM`` for each seed and pays for the words it skips; a Fenwick
    tree finds each seed's best predecessor.
 4. The words around each chain are aligned, and what is long and similar enough
-   is a passage.
+   is a passage.  A chain over two passages with other words between them is parted.
+5. Edited passages may share seeds whose first documents have neither of them.  So
+   the stretches that passages link so far are put into groups, and two seeds in a
+   row link every two documents that have both, unless one group holds them already.
+   Links between groups are thus never left out, and a passage in a thousand
+   documents still makes about a thousand.  Only runs of some 20 words that many
+   documents share outside of passages cost time with the square of their number.
 
 A passage that a document repeats is listed at its first place.  Missing and short
 texts have none.  Rows without ``doc_id`` are left out; rows that share one are
@@ -23,16 +29,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelnet.llm.components import components
 from panelnet.llm.token_files import slices
 from panelnet.llm.words import overlapped, shingles, spaced_words, window_minima
 from panelnet.session import ship_package, stage
 
 GRAM, WINDOW = 5, 16
 #: What a chain pays for each word that it skips, on either side.
-GAP_COST = 0.1
+GAP_COST = 0.05
 #: An alignment ends where its score lies this far below its best.
 DROP = 8
 
@@ -147,6 +154,22 @@ def align(chain: list[Match], a: np.ndarray, b: np.ndarray) -> tuple[int, int, i
     return a0 - left, at_a + right, b0 - left, at_b + right, agreed + more
 
 
+def alike(chain: list[Match], a: np.ndarray, b: np.ndarray, min_words: int, least_agreed: float) -> list[tuple[int, int, int, int, int]]:
+    """The passages along ``chain`` that are long and similar enough; where all of it is not, it is parted at its widest gap."""
+    found, parts = [], [chain]
+    while parts:
+        chain = parts.pop()
+        start, end, other_start, other_end, agreed = passage = align(chain, a, b)
+        if end - start < min_words:
+            continue
+        if agreed >= least_agreed * max(end - start, other_end - other_start):
+            found.append(passage)
+        elif len(chain) > 1:
+            k = max(range(1, len(chain)), key=lambda k: sum(chain[k]) - sum(chain[k - 1]))
+            parts += [chain[:k], chain[k:]]
+    return found
+
+
 def _seeded(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -159,6 +182,12 @@ def _seeded(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "seed long, id long, place int")
 
 
+def _in_several(found: DataFrame, key: str) -> DataFrame:
+    """The rows of ``found`` whose ``key`` stands in several documents."""
+    several = found.groupBy(key).agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select(key)
+    return found.join(several, key)
+
+
 def _long_runs(docs: DataFrame, size: int) -> DataFrame:
     """``anchor``, ``run``, ``id`` and ``place`` of the runs of ``size`` words whose anchor stands in several documents."""
 
@@ -174,8 +203,7 @@ def _long_runs(docs: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["anchor", "id", "start", "runs"])
 
     anchored = docs.mapInArrow(run, "anchor long, id long, start int, runs array<long>")
-    several = anchored.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("anchor")
-    runs = stage(anchored.join(several, "anchor"), "anchored").select("anchor", "id", "start", F.posexplode("runs").alias("k", "run"))
+    runs = stage(_in_several(anchored, "anchor"), "anchored").select("anchor", "id", "start", F.posexplode("runs").alias("k", "run"))
     return runs.select("anchor", "run", "id", (F.col("start") + F.col("k")).alias("place"))
 
 
@@ -230,20 +258,8 @@ def _stretches(docs: DataFrame, chained: DataFrame, margin: int) -> DataFrame:
     return docs.join(wanted, "id").select("text", "parts").mapInArrow(run, "chain long, side int, first int, words binary")
 
 
-def shared_passages(docs: DataFrame, min_words: int = 50, least_agreed: float = 0.8) -> DataFrame:
-    """``doc_id``, ``start``, ``end``, ``other_id``, ``other_start``, ``other_end`` and ``agreed`` of each passage.
-
-    Places count words, ends are exclusive.  A passage that many documents share
-    is listed once for each of them, with the first document that has it.
-    """
-    ship_package(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null")
-    links = _links(_seeded(texts), "seed").withColumn("long", F.lit(False))
-    links = links.unionByName(_links(_long_runs(texts, min_words), "anchor", "run").withColumn("long", F.lit(True)))
-    pairs = (
-        links.groupBy("id", "other_id").agg(F.collect_list(F.struct("place", "other_place", "long")).alias("matches"), F.max("long").alias("long"))
-        .where(F.col("long") | (F.size("matches") > 1)).drop("long")
-    )
+def _passages(texts: DataFrame, pairs: DataFrame, min_words: int, least_agreed: float) -> DataFrame:
+    """The passages that the ``matches`` of ``pairs`` lead to."""
     chained = stage(_chained(pairs, min_words).withColumn("chain", F.monotonically_increasing_id()), "chains")
     parts = _stretches(texts, chained, margin=min_words)
     a, b = (parts.where(F.col("side") == s).select("chain", F.col("first").alias(f"first_{s}"), F.col("words").alias(f"words_{s}")) for s in (0, 1))
@@ -256,8 +272,7 @@ def shared_passages(docs: DataFrame, min_words: int = 50, least_agreed: float =
                 chain = [(p - r["first_0"], q - r["first_1"]) for p, q in zip(r["places"], r["other_places"], strict=True)]
                 if chain[-1][0] + GRAM > len(a) or chain[-1][1] + GRAM > len(b):
                     continue  # another text under the same number
-                start, end, other_start, other_end, agreed = align(chain, a, b)
-                if end - start >= min_words and agreed >= least_agreed * max(end - start, other_end - other_start):
+                for start, end, other_start, other_end, agreed in alike(chain, a, b, min_words, least_agreed):
                     rows.append((r["id"], start + r["first_0"], end + r["first_0"], r["other_id"], other_start + r["first_1"], other_end + r["first_1"], agreed))
             columns = zip(*rows, strict=True) if rows else ((),) * 7
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
@@ -266,6 +281,85 @@ def shared_passages(docs: DataFrame, min_words: int = 50, least_agreed: float =
     return chained.join(a, "chain").join(b, "chain").mapInArrow(aligned, ", ".join(f"`{n}` long" for n in names)).distinct()
 
 
+def _groups(passages: DataFrame) -> DataFrame:
+    """``id``, ``start``, ``end`` and ``group`` of the stretches that ``passages`` cover; links lead from each to all of its group."""
+    linked = passages.withColumn("link", F.xxhash64(*passages.columns))
+    sides = linked.select("link", F.col("doc_id").alias("id"), "start", "end").unionByName(
+        linked.select("link", F.col("other_id").alias("id"), F.col("other_start").alias("start"), F.col("other_end").alias("end"))
+    )
+    order = Window.partitionBy("id").orderBy("start", "end", "link")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begun = sides.withColumn("begins", F.when(F.col("start") < reached, 0).otherwise(1))
+    nodes = stage(begun.withColumn("node", F.xxhash64("id", F.sum("begins").over(order))), "stretches")
+    found = components(nodes.groupBy("link").agg(F.min("node").alias("a"), F.max("node").alias("b")))
+    stretches = nodes.groupBy("id", "node").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return stretches.join(found, "node", "left").select("id", "start", "end", F.coalesce("component", "node").alias("group"))
+
+
+def _seed_pairs(seeded: DataFrame, groups: DataFrame, min_words: int) -> DataFrame:
+    """``key``, ``id``, ``places`` and ``group`` (null outside of all) of every two seeds that a chain may begin with."""
+    # Changed words may make one side shorter, and a chain that goes on further has a seed in between.
+    least, most = (min_words - 2 * (WINDOW - 1)) * 4 // 5 - GRAM, min_words + WINDOW - GRAM
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for number, seeds, stretches in zip(*(batch.column(c).to_pylist() for c in ("id", "seeds", "stretches")), strict=True):
+                places, hashes = np.array(sorted((s["place"], s["seed"]) for s in seeds), np.int64).T
+                low, high = np.searchsorted(places, places + max(least, 1)), np.searchsorted(places, places + most, "right")
+                n = np.maximum(high - low, 0)
+                first = np.repeat(np.arange(len(places)), n)
+                second = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
+                starts, ends, names = np.array([(-1, -1, 0), *sorted((s["start"], s["end"], s["group"]) for s in stretches or ())], np.int64).T
+                at = np.searchsorted(starts, places[first], "right") - 1
+                keys = (hashes[first] ^ (hashes[first] >> 31)) * 0x1E3779B97F4A7C15 + hashes[second]
+                found.append((keys, np.full(len(first), number), places[first], places[second], names[at], ends[at] < places[second] + GRAM))
+            if found:
+                *columns, outside = (np.concatenate(c) for c in zip(*found, strict=True))
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns[:4]), pa.array(columns[4], mask=outside)], ["key", "id", "place", "next", "group"])
+
+    by_id = seeded.groupBy("id").agg(F.collect_list(F.struct("place", "seed")).alias("seeds"))
+    covered = groups.groupBy("id").agg(F.collect_list(F.struct("start", "end", "group")).alias("stretches"))
+    return by_id.join(covered, "id", "left").mapInArrow(run, "key long, id long, place long, next long, group long")
+
+
+def _across(keyed: DataFrame) -> DataFrame:
+    """The ``matches`` of every two documents that have a ``key`` in common which no group holds in both."""
+    lists = keyed.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.max("group").alias("main")).where("a < b")
+    # Of two that are not in one group, one at least lies outside of the list's main group.
+    outside = keyed.join(lists, "key").where("group is null or group != main").select("key", *[F.col(c).alias(f"{c}_0") for c in ("id", "place", "next", "group")])
+    met = outside.join(keyed, "key").where("id != id_0 and (group is null or group_0 is null or group != group_0)")
+    later = F.col("id_0") > F.col("id")
+
+    def match(place: str) -> Column:
+        a, b = F.col(f"{place}_0").cast("int"), F.col(place).cast("int")
+        return F.struct(F.when(later, a).otherwise(b).alias("place"), F.when(later, b).otherwise(a).alias("other_place"), F.lit(False).alias("long"))
+
+    pairs = met.select(F.greatest("id", "id_0").alias("id"), F.least("id", "id_0").alias("other_id"), F.array(match("place"), match("next")).alias("two"))
+    return pairs.groupBy("id", "other_id").agg(F.flatten(F.collect_set("two")).alias("matches"))
+
+
+def shared_passages(docs: DataFrame, min_words: int = 50, least_agreed: float = 0.8) -> DataFrame:
+    """``doc_id``, ``start``, ``end``, ``other_id``, ``other_start``, ``other_end`` and ``agreed`` of each passage.
+
+    Places count words, ends are exclusive.  A passage that many documents share
+    is listed once or more for each of them, with earlier documents that have it: links lead
+    from each document that has it to all the others.
+    """
+    ship_package(docs.sparkSession)
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null")
+    seeded = stage(_in_several(_seeded(texts), "seed"), "seeds")
+    links = _links(seeded, "seed").withColumn("long", F.lit(False))
+    links = links.unionByName(_links(_long_runs(texts, min_words), "anchor", "run").withColumn("long", F.lit(True)))
+    pairs = (
+        links.groupBy("id", "other_id").agg(F.collect_list(F.struct("place", "other_place", "long")).alias("matches"), F.max("long").alias("long"))
+        .where(F.col("long") | (F.size("matches") > 1)).drop("long")
+    )
+    first = stage(_passages(texts, pairs, min_words, least_agreed), "passages")
+    keyed = stage(_seed_pairs(seeded, _groups(first), min_words), "seed_pairs")
+    return first.unionByName(_passages(texts, _across(keyed), min_words, least_agreed)).distinct()
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of 50 words or more that a document shares with an earlier one."""
     return shared_passages(spark.read.parquet(f"{data_dir}/documents.parquet"))
