@@ -68,6 +68,32 @@ def test_bins_follow_positive_quantiles(spark, tiny):
             assert lab[n] == want
 
 
+def test_labels_of_unusual_values(spark):
+    values = [None, float("nan"), float("-inf"), -1.0, -0.0, 0.0, 1e-300, 1.0, 1.5, 2.0, 3.0, float("inf")]
+    df = spark.createDataFrame([(i, x, x, 7) for i, x in enumerate(values)], "i INT, cut DOUBLE, few DOUBLE, whole INT")
+    bins = {"cut": binning.Bins((1.0, 1.0, 2.0, 9.0), False), "few": binning.Bins((1.0, 2.0), True), "whole": binning.Bins((), True)}
+    rows = binning.apply(df, bins).orderBy("i").collect()
+    assert [r.cut for r in rows] == ["NAA", "Q3", "NEG", "NEG", "ZER", "ZER", "Q1", "Q1", "Q2", "Q2", "Q3", "Q3"]
+    assert [r.few for r in rows] == ["NAA", "OTHER", "NEG", "NEG", "ZER", "ZER"] + ["OTHER"] * 6
+    assert {r.whole for r in rows} == {"OTHER"}
+
+
+def test_label_codes_rank_the_labels_of_each_column(spark):
+    rows = [("Q1", "ZER"), ("NEG", None), ("ZER", "OTHER"), ("Q1", "ZER")]
+    df = spark.createDataFrame(rows, "a STRING, b STRING")
+    assert sorted(map(str, features.label_codes(df, ["a", "b"]).collect())) == sorted(
+        map(str, spark.createDataFrame([(2, 2), (1, None), (3, 1), (2, 2)], "a INT, b INT").collect())
+    )
+
+
+def test_binned_codes_need_no_projection_over_all_labels(spark):
+    """An expression with the cuts and codes of every node is too large for the JVM to compile."""
+    df = spark.createDataFrame([(1.0, 2.0), (3.0, -4.0)], "a DOUBLE, b DOUBLE")
+    coded = features.label_codes(binning.apply(df, {c: binning.Bins((1.0, 2.0, 3.0), False) for c in df.columns}), df.columns)
+    plan = coded._jdf.queryExecution().optimizedPlan().toString()
+    assert "CASE WHEN" not in plan and "map(" not in plan.lower()
+
+
 def test_binned_csv_round_trip(spark, tiny):
     back = features.binned_csv_export(spark, tiny)
     orig = features.binned_training_windows(spark, tiny)
