@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelnet.operators import binning, encoding, quantiles, reports, stats
+from panelnet.operators import binning, encoding, quantiles, reports, scaling, stats
 from panelnet.plans import features
 
 
@@ -111,6 +111,22 @@ def test_drop_correlated_keeps_first_of_a_duplicate_pair(spark):
     assert stats.keep_first(m, ["a", "b", "c", "k"], 0.9) == [("a", True), ("b", False), ("c", True), ("k", True)]
 
 
+def test_normalizers_merge_batches_and_keep_nodes_without_values(spark):
+    rng = np.random.default_rng(3)
+    x = 1e9 + rng.normal(size=3000)
+    rows = [(float(v), 0.1, None, 7.0 if i == 5 else None) for i, v in enumerate(x)]
+    df = spark.createDataFrame(rows, "x DOUBLE, same DOUBLE, none DOUBLE, once DOUBLE").repartition(7)
+    fitted = scaling.fit(df, df.columns)
+    got = scaling.as_dict(fitted)
+    assert (got["x"].min, got["x"].max) == (x.min(), x.max())
+    assert got["x"].mean == pytest.approx(x.mean(), rel=1e-15) and got["x"].sd == pytest.approx(x.std(ddof=1), rel=1e-6)
+    assert got["same"] == scaling.Stats(0.1, 0.1, 0.0, 0.1)
+    assert got["none"] == scaling.Stats(None, None, None, None) and got["once"] == scaling.Stats(7.0, 7.0, None, 7.0)
+    assert scaling.as_dict(scaling.fit(df.limit(0), ["x"])) == {"x": scaling.Stats(None, None, None, None)}
+    # An aggregate of every node's deviation at once is too large for the JVM to compile.
+    assert "stddev_samp" not in fitted._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_scaling_laws(spark, tiny):
     std = features.scale_standard(spark, tiny)
     mean = features.scale_mean(spark, tiny)
