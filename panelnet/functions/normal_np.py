@@ -4,12 +4,15 @@ Used inside Arrow-batched tasks, where probabilities of narrow boxes far out in
 a tail must keep their relative accuracy: the complementary error function
 below has fractional error under 1.2e-7 everywhere (the Chebyshev fit published
 in Numerical Recipes), and the inverse is Acklam's rational approximation.
+``upper_tail`` is slower and exact to about 1e-15, for probabilities that are shown.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
+from .normal import HART_DEN, HART_NUM, HART_SWITCH, SQRT_2PI
+
 # Coefficients of the erfc Chebyshev fit, t = 1 / (1 + z / 2), lowest order first.
 ERFC_COEFFS = (
     -1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
@@ -48,6 +51,20 @@ def sf(z):
     return 0.5 * erfc(np.asarray(z, dtype=float) / SQRT2)
 
 
+def upper_tail(z: np.ndarray) -> np.ndarray:
+    """P(Z >= z), as ``normal.upper_tail`` computes it.  NaN counts as larger than any number."""
+    a = np.abs(z)
+    with np.errstate(all="ignore"):
+        e = np.exp(-a * a / 2.0)
+        near = e * _poly(HART_NUM, a) / _poly(HART_DEN, a)
+        frac = a + 0.65
+        for k in (4.0, 3.0, 2.0, 1.0):
+            frac = a + k / frac
+        tail = np.where(a < HART_SWITCH, near, e / frac / SQRT_2PI)
+    tail[~(a <= 37.0)] = 0.0
+    return np.where(z < 0, 1.0 - tail, tail)
+
+
 def pdf(z):
     z = np.asarray(z, dtype=float)
     return np.exp(-0.5 * z * z) / SQRT2PI

@@ -2,20 +2,25 @@
 
 With exact (point) evidence the target of a report is normal with a mean that is
 linear in the evidence and a variance that depends only on which evidence is
-missing.  Both are literal column expressions, so scoring the whole report table
-is one projection inside whole-stage code generation: no Python, no join, no
-shuffle of the reports.  A low probability or score means suspicious.
+missing.  Both are literal column expressions; the normal tails are computed on whole
+columns of a batch.  Scoring the report table needs no join and no shuffle of the
+reports.  A low probability or score means suspicious.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..functions import normal
+from ..functions import normal, normal_np
+from ..session import ship_package
 from . import moments as mom
 from .gaussian import regress
 
@@ -101,11 +106,6 @@ def with_fraud_probabilities(df: DataFrame, model: RegressionModel, keep, rel_to
     """``keep`` columns of ``df`` plus the band, upper-tail and lower-tail probability
     of the report's target value, each rounded; -1 when the value is missing.  The
     band is empty (0) for a zero value.
-
-    Built in three projections -- the normal law of each report, the standardised
-    bounds, then the normal tail of each -- so that every stage compiles to a small
-    generated method; Catalyst keeps a computed column that a later stage uses
-    several times instead of inlining it.
     """
     keep = list(keep)
     v = F.col(model.target)
@@ -116,21 +116,34 @@ def with_fraud_probabilities(df: DataFrame, model: RegressionModel, keep, rel_to
 
 def law_probabilities(law: DataFrame, keep, rel_tol: float = 0.05, digits: int = 3) -> DataFrame:
     """``with_fraud_probabilities`` of rows that bring their value ``_v`` and its normal law (``_mu``, ``_sd``)."""
+    keep, bounds = list(keep), ["_z_lo", "_z_hi", "_z"]
     half = F.lit(rel_tol) * F.abs(F.col("_v"))
-    bounds = law.select(
+    standard = law.select(
         *keep, "_v",
         ((F.col("_v") - half - F.col("_mu")) / F.col("_sd")).alias("_z_lo"),
         ((F.col("_v") + half - F.col("_mu")) / F.col("_sd")).alias("_z_hi"),
         ((F.col("_v") - F.col("_mu")) / F.col("_sd")).alias("_z"),
     )
-    band = F.when(F.col("_v") == 0, F.lit(0.0)).otherwise(normal.cdf(F.col("_z_hi")) - normal.cdf(F.col("_z_lo")))
-    upper = normal.upper_tail(F.col("_z"))
-    lower = normal.cdf(F.col("_z"))
 
-    def out(x):
-        return F.when(F.col("_v").isNull(), F.lit(float(MISSING))).otherwise(F.round(x, digits))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The tails are too long an expression for the JVM to compile.
+        for batch in batches:
+            lo, hi, z = (batch.column(c).to_numpy(zero_copy_only=False) for c in bounds)
+            unknown = batch.column("_z").is_null().to_numpy(zero_copy_only=False)
+            found = normal_np.upper_tail(-hi) - normal_np.upper_tail(-lo), normal_np.upper_tail(z), normal_np.upper_tail(-z)
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(c) for c in [*keep, "_v"]], *[pa.array(p, mask=unknown) for p in found]], [*keep, "_v", *PROBABILITY_COLUMNS]
+            )
+
+    ship_package(law.sparkSession)
+    fields = standard.schema.fields[: len(keep) + 1]
+    tails = standard.mapInArrow(run, T.StructType([*fields, *[T.StructField(n, T.DoubleType()) for n in PROBABILITY_COLUMNS]]))
+
+    def out(name: str) -> Column:
+        p = F.round(F.when(F.col("_v") == 0, F.lit(0.0)).otherwise(F.col(name)) if name == "fraud_prob" else F.col(name), digits)
+        return F.when(F.col("_v").isNull(), F.lit(float(MISSING))).otherwise(p).alias(name)
 
-    return bounds.select(*keep, *[out(x).alias(n) for n, x in zip(PROBABILITY_COLUMNS, (band, upper, lower))])
+    return tails.select(*keep, *map(out, PROBABILITY_COLUMNS))
 
 
 def fraud_scores(reports: DataFrame, model: RegressionModel, rel_tol: float = 0.05, digits: int = 3) -> DataFrame:
@@ -191,6 +204,16 @@ def band_score(value: Column, quantiles: Column, table) -> Column:
     return F.when(value.isNull(), F.lit(MISSING)).otherwise(expr).cast("int")
 
 
+def band_scores(values: pa.Array, quantiles: pa.Array, table) -> np.ndarray:
+    """``band_score`` of each of ``values``, which are doubles."""
+    x = values.to_numpy(zero_copy_only=False)
+    out = np.zeros(len(x), np.int64)
+    for i in range(len(table) - 1, 0, -1):
+        out[x <= pc.list_element(quantiles, i).to_numpy(zero_copy_only=False)] = table[i]
+    out[values.is_null().to_numpy(zero_copy_only=False)] = MISSING
+    return out
+
+
 REPORT_SCORE_TABLE = (0, 5, 50, 50, 5)
 
 

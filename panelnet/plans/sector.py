@@ -10,12 +10,17 @@ shuffled, and a sector holding a third of all reports costs nothing extra.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import quantiles, scoring
 from ..operators import windows as win
-from ..session import new_run_dir, stage
+from ..session import new_run_dir, ship_package, stage
 from ..sources import corrections as corr
 from ..sources import filings
 from ..sources.store import TableStore
@@ -34,7 +39,7 @@ def _q(node: str) -> str:
 
 def peer_quantiles(complete: DataFrame) -> DataFrame:
     """``(sector_code, node, n, quantiles)`` over the complete windows (exact, type 7)."""
-    q = quantiles.exact(features.peer_values(complete), ["sector_code", "node"], "value", features.PEER_PROBS)
+    q = quantiles.exact(features.peer_values(complete), ["sector_code", "node"], "value", features.PEER_PROBS, distinct=False)
     return q.select("sector_code", "node", "n", "quantiles")
 
 
@@ -75,11 +80,26 @@ def anomalous_names(nodes=NODES, threshold: int = ANOMALY_THRESHOLD) -> Column:
     return F.array_sort(F.filter(F.array(*flagged), lambda x: x.isNotNull()))
 
 
-def total_score(nodes=NODES) -> Column:
-    total = F.lit(0).cast("long")
-    for n in nodes:
-        total = total + score_column(n).cast("long")
-    return total
+def with_summary(peered: DataFrame, keep: list[str], nodes=NODES, threshold: int = ANOMALY_THRESHOLD) -> DataFrame:
+    """``keep`` columns, the sum of the indicators' band scores and the names of the anomalous ones, or a dash.
+
+    Computed on whole columns of a batch: one projection over all indicators is too large for the JVM to compile.
+    """
+    names = sorted(nodes)
+    schema = T.StructType([*[peered.schema[c] for c in keep], T.StructField("kpi_score", T.LongType()), T.StructField("anomalous_kpis", T.StringType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = np.stack([scoring.band_scores(batch.column(n), batch.column(_q(n)), SECTOR_SCORE_TABLE) for n in names])
+            flags = np.packbits((scores > -1) & (scores <= threshold), axis=0)
+            sets, which = np.unique(flags, axis=1, return_inverse=True)
+            texts = [",".join(n for n, hit in zip(names, np.unpackbits(s)) if hit) or "-" for s in sets.T]
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(c) for c in keep], pa.array(scores.sum(axis=0)), pa.array(texts, pa.string()).take(pa.array(which.ravel()))], schema.names
+            )
+
+    ship_package(peered.sparkSession)
+    return peered.select(*dict.fromkeys([*keep, *names, *map(_q, names)])).mapInArrow(run, schema)
 
 
 def peered_reports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -108,12 +128,7 @@ def enclosing_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_frame(peered: DataFrame, model: scoring.RegressionModel) -> DataFrame:
-    names = anomalous_names()
-    summary = peered.select(
-        "report_id", *model.evidence, model.target,
-        total_score().alias("kpi_score"),
-        F.when(F.size(names) == 0, F.lit("-")).otherwise(F.array_join(names, ",")).alias("anomalous_kpis"),
-    )
+    summary = with_summary(peered, ["report_id", *model.evidence, model.target])
     scored = scoring.with_fraud_probabilities(summary, model, ["report_id", "kpi_score", "anomalous_kpis"])
     return scored.select("report_id", "kpi_score", F.col("fraud_prob").alias("prob_score"), "anomalous_kpis")
 

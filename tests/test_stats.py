@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelnet import session
 from panelnet.operators import binning, encoding, quantiles, reports, scaling, stats
 from panelnet.plans import features
 
@@ -162,6 +163,22 @@ def test_quantiles_and_ranks_without_exchange_reuse(spark):
     assert ranks == 400_000
 
 
+def test_only_values_near_the_quantiles_are_sorted(spark, monkeypatch):
+    stored = {}
+
+    def stage(df, label):
+        stored[label] = session.stage(df, label)
+        return stored[label]
+
+    monkeypatch.setattr(quantiles, "stage", stage)
+    rng = np.random.default_rng(5)
+    values = np.concatenate([rng.lognormal(3, 2, 20_000), -rng.lognormal(3, 2, 20_000), [0.0] * 100])
+    df = spark.createDataFrame([(float(v),) for v in values], "v DOUBLE")
+    probs = [0.0, 0.05, 0.5, 0.95, 1.0]
+    assert quantiles.exact(df, [], "v", probs, distinct=False).first().quantiles == pytest.approx(np.quantile(values, probs))
+    assert stored["ranges"].count() < len(values) / 10
+
+
 def test_categories_of_any_size_are_encoded(spark):
     rows = spark.range(120_000).select(F.format_string("%07d", "id").alias("level"))
     coded = encoding.encode(rows, encoding.fit_levels(rows, "level"), ["level"])
