@@ -1,5 +1,7 @@
 """The numeric steps of the probability jobs against plain calculations."""
 
+import math
+
 import numpy as np
 import pytest
 
@@ -25,3 +27,9 @@ def test_evidence_at_most_its_value_matches_draws():
     found = regions.conditional(joint, ["t"], np.array([[[-np.inf]]]), np.array([[[2.0]]]), ["a", "b"], infinite, evidence, points=256)
     given = x[(x[:, 0] <= 1.5) & (x[:, 1] <= 1.0)]
     assert found[0, 0, 0] == pytest.approx((given[:, 2] <= 2.0).mean(), abs=0.006)
+
+
+def test_exact_upper_tail():
+    z = np.array([-40.0, -8.0, -1.5, 0.0, 0.3, 3.0, 7.0, 7.2, 20.0, 40.0])
+    expected = [0.5 * math.erfc(v / math.sqrt(2)) for v in z]
+    assert np.allclose(nn.upper_tail(z), expected, rtol=1e-6, atol=1e-15)
