@@ -40,3 +40,19 @@ def test_repeated_loads_do_not_change_the_panel(spark, tiny):
     once = filings.clean(raw)
     twice = filings.clean(raw.unionByName(raw).repartition(3))
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_windows_do_not_shuffle_the_panel_again(spark, tiny):
+    from panelnet.plans import common
+
+    plan = common.all_windows(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" not in plan
+
+
+def test_windows_refuse_two_rows_of_one_year(spark, tiny):
+    from panelnet.operators import windows
+    from panelnet.plans import common
+
+    panel = common.corrected_panel(spark, tiny).limit(20)
+    with pytest.raises(Exception, match="several rows in one fiscal_year"):
+        windows.build(panel.unionByName(panel), common.SPEC).collect()
